@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.labels import category_of
 from flowsift.functions.numeric import zero_normalised
-from flowsift.operators.reshape import unpivot_features
+from flowsift.operators.reshape import stack_expr, unpivot_features
 from flowsift.schema import AUDITED_FEATURES
 
 TARGETS = ("source_file", "category")
@@ -144,3 +144,34 @@ def leakage_audit(counts: DataFrame, totals: DataFrame, gate: int = GATE) -> Dat
         .join(wide, "feature")
         .select("feature", "distinct_values", "constant_files", "total_files", "file_score", "category_score")
     )
+
+
+def feature_cardinality(flows: DataFrame, features: Sequence[str], gate: int = GATE) -> DataFrame:
+    """(feature, distinct_values, null_rows, under_gate): exact distinct non-null values per
+    feature from (feature, value) counts combined map-side."""
+    long = unpivot_features(flows, [], features)
+    per_value = long.select("feature", zero_normalised("value").alias("value")).groupBy("feature", "value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    out = per_value.groupBy("feature").agg(
+        F.count("value").alias("distinct_values"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_rows"),
+    )
+    return out.withColumn("under_gate", F.col("distinct_values") < gate)
+
+
+def approx_feature_cardinality(flows: DataFrame, features: Sequence[str], rsd: float = 0.01,
+                               gate: int = GATE) -> DataFrame:
+    """(feature, approx_distinct, null_rows, under_gate) from one pass of HyperLogLog++ sketches
+    (relative standard deviation ``rsd``) and exact null counts; no shuffle of values."""
+    agg = flows.agg(
+        *[F.approx_count_distinct(zero_normalised(f), rsd).alias(f"d__{f}") for f in features],
+        *[F.count_if(F.col(f).isNull()).alias(f"n__{f}") for f in features],
+    )
+    long = agg.selectExpr(stack_expr(features, ["d", "n"], ["approx_distinct", "null_rows"]))
+    return long.select(
+        "feature",
+        F.col("approx_distinct").cast("long").alias("approx_distinct"),
+        F.col("null_rows").cast("long").alias("null_rows"),
+        (F.col("approx_distinct") < gate).alias("under_gate"),
+    )
