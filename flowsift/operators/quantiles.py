@@ -48,6 +48,10 @@ def exact_percentiles(
     Null values are ignored; infinities sort beyond every number. Groups with no non-null
     value are absent. ``names`` names the quantile columns (default ``q0``, ``q1``, ...).
     """
+    if not group_cols:
+        # One group over all rows: a constant key keeps the same plan shape.
+        whole = exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value_col, quantiles, names, buckets)
+        return whole.drop("_all")
     group_cols = list(group_cols)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(quantiles))]
     values = df.select(*group_cols, F.col(value_col).cast("double").alias("v")).where(
