@@ -58,6 +58,8 @@ def run_sql(sql: str, directory: str):
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
+        return v.tz_convert("UTC").tz_localize(None)
     if isinstance(v, float):
         if math.isnan(v):
             return None
