@@ -24,12 +24,17 @@ SVM_TOLERANCE = 1e-4
 SVM_REGULARISATION = 1e-4
 
 
-def finite_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Rows whose features are all present and finite."""
+def finite_condition(features: Sequence[str]) -> Column:
+    """True when every feature is present and finite (false, never null, otherwise)."""
     cond: Column = F.lit(True)
     for f in features:
-        cond = cond & F.col(f).isNotNull() & ~F.isnan(f) & (F.abs(F.col(f)) < float("inf"))
-    return df.where(cond)
+        cond = cond & F.coalesce(~F.isnan(f) & (F.abs(F.col(f)) < float("inf")), F.lit(False))
+    return cond
+
+
+def finite_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Rows whose features are all present and finite."""
+    return df.where(finite_condition(features))
 
 
 def with_vector(df: DataFrame, features: Sequence[str], out: str = "vector") -> DataFrame:

@@ -10,6 +10,7 @@ Parquet table partitioned by split. Reading it back cuts the lineage for everyth
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,27 +154,46 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 # The preparation job and the audits of what it writes.
 
 
-def prepare_features(flows: DataFrame, fit_on: str = "all", seed: int = 42) -> DataFrame:
-    """Labelled flow rows to model-ready rows with a split column, lazily.
+@dataclass
+class Preparation:
+    """What preparation fitted: the protocol codes and per-feature (median, scale)."""
+    codes: list[int]
+    scaling: dict[str, tuple[float, float]]
 
-    ``fit_on='all'`` fits scaling and the code list on every row, as the original pipeline
-    does; ``'train'`` fits them on the train split only, so held-out rows do not leak into them.
-    """
-    labelled = flows.select(
+
+def label_flows(flows: DataFrame) -> DataFrame:
+    """Flow rows with category and attack type after the keys."""
+    return flows.select(
         *KEYS, "source_file",
         category_of("source_file").alias("category"),
         attack_type_of("source_file").alias("attack_type"),
         *[c for c in flows.columns if c not in (*KEYS, "source_file", "category", "attack_type")],
     )
-    clean = feat.clean_flow_features(labelled, keep=(*KEYS, *LABEL_COLUMNS))
+
+
+def fit_preparation(clean: DataFrame) -> Preparation:
+    """Fits the code list and the robust scaling on cleaned rows (two small aggregates)."""
+    return Preparation(feat.protocol_vocabulary(clean),
+                       feat.scaler_params(feat.fit_robust_scaler(clean, CLEAN_FEATURES)))
+
+
+def apply_preparation(clean: DataFrame, prep: Preparation, keep=(*KEYS, "split", *LABEL_COLUMNS)) -> DataFrame:
+    """Scales the cleaned features and one-hot encodes the code with fitted parameters."""
+    encoded = feat.one_hot(feat.apply_robust_scaler(clean, prep.scaling), prep.codes)
+    indicators = [feat.indicator_name(c) for c in prep.codes]
+    return encoded.select(*[c for c in keep if c in encoded.columns], *CLEAN_FEATURES, *indicators)
+
+
+def prepare_features(flows: DataFrame, fit_on: str = "all", seed: int = 42) -> tuple[DataFrame, Preparation]:
+    """Labelled flow rows to model-ready rows with a split column (lazily), and the fit.
+
+    ``fit_on='all'`` fits scaling and the code list on every row, as the original pipeline
+    does; ``'train'`` fits them on the train split only, so held-out rows do not leak into them.
+    """
+    clean = feat.clean_flow_features(label_flows(flows), keep=(*KEYS, *LABEL_COLUMNS))
     split = sampling.stratified_split(clean, "category", seed)
-    fit_rows = split if fit_on == "all" else split.where(F.col("split") == "train")
-    codes = feat.protocol_vocabulary(fit_rows)
-    params = feat.scaler_params(feat.fit_robust_scaler(fit_rows, CLEAN_FEATURES))
-    scaled = feat.apply_robust_scaler(split, params)
-    encoded = feat.one_hot(scaled, codes)
-    indicators = [c for c in encoded.columns if c.startswith(INDICATOR_PREFIX)]
-    return encoded.select(*KEYS, "split", *LABEL_COLUMNS, *CLEAN_FEATURES, *indicators)
+    prep = fit_preparation(split if fit_on == "all" else split.where(F.col("split") == "train"))
+    return apply_preparation(split, prep), prep
 
 
 def write_splits(prepared: DataFrame, path: str) -> None:
@@ -189,13 +209,20 @@ def read_splits(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*KEYS, "split", *LABEL_COLUMNS, *CLEAN_FEATURES, *indicators)
 
 
-def preprocess_splits(spark: SparkSession, data_dir: str, out_path: str | None = None,
-                      fit_on: str = "all") -> DataFrame:
+def preprocess_splits_fitted(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                             fit_on: str = "all") -> tuple[DataFrame, Preparation]:
     """Runs the preparation job, writes the splits under the checkpoint folder (or ``out_path``)
-    and returns them read back."""
+    and returns them read back, with the fitted preparation."""
     path = out_path or os.path.join(work_dir(spark, "splits"), "splits.parquet")
-    write_splits(prepare_features(read_flow_records(spark, data_dir), fit_on), path)
-    return read_splits(spark, path)
+    prepared, prep = prepare_features(read_flow_records(spark, data_dir), fit_on)
+    write_splits(prepared, path)
+    return read_splits(spark, path), prep
+
+
+def preprocess_splits(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                      fit_on: str = "all") -> DataFrame:
+    """Runs the preparation job and returns the written splits."""
+    return preprocess_splits_fitted(spark, data_dir, out_path, fit_on)[0]
 
 
 def sizes_of_splits(splits: DataFrame) -> DataFrame:

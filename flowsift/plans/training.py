@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flowsift.functions.labels import category_of
 from flowsift.operators import features as feat
 from flowsift.operators import metrics, models, neural, sampling
-from flowsift.plans.preprocessing import LABEL_COLUMNS, preprocess_splits
+from flowsift.plans.preprocessing import LABEL_COLUMNS, Preparation, preprocess_splits_fitted
 from flowsift.schema import CLASSES, FEATURES, KEYS, RESULT_COLUMNS
 from flowsift.session import work_dir
 from flowsift.sources.tables import read_flow_records
@@ -37,13 +37,14 @@ class ModelInput:
     feature_cols: list[str]
     classes: list[str]
     folder: str
+    preparation: Preparation
 
 
 def model_input(spark: SparkSession, data_dir: str) -> ModelInput:
     """Runs preparation, keeps rows with finite features, adds the class index and feature
     vector, and writes the result once for all fits of the job."""
     folder = work_dir(spark, "model-input")
-    splits = preprocess_splits(spark, data_dir, os.path.join(folder, "splits.parquet"))
+    splits, prep = preprocess_splits_fitted(spark, data_dir, os.path.join(folder, "splits.parquet"))
     cols = feat.model_feature_columns(splits.columns, (*KEYS, "split", *LABEL_COLUMNS))
     rows = models.finite_rows(splits, cols)
     classes = feat.label_vocabulary(rows.where(F.col("split") == "train"))
@@ -51,7 +52,7 @@ def model_input(spark: SparkSession, data_dir: str) -> ModelInput:
     vec = models.with_vector(rows, cols).select(*KEYS, "split", "category", "label", "vector")
     path = os.path.join(folder, "vectors.parquet")
     vec.withColumn("features", vector_to_array("vector")).write.mode("overwrite").parquet(path)
-    return ModelInput(spark.read.parquet(path), cols, classes, folder)
+    return ModelInput(spark.read.parquet(path), cols, classes, folder, prep)
 
 
 def _train_val(mi: ModelInput) -> tuple[DataFrame, DataFrame]:

@@ -3,6 +3,7 @@ plain-SQL statements that state what each job returns."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -58,6 +59,8 @@ def run_sql(sql: str, directory: str):
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
         return v.tz_convert("UTC").tz_localize(None)
     if isinstance(v, float):
