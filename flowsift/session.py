@@ -45,3 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), "flowsift", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_by_value(module) -> None:
+    """Pickles a module's functions by value when Spark sends them to Python workers, so
+    executors need not have the package installed for per-partition code to run."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
