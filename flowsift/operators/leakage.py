@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.labels import category_of
 from flowsift.functions.numeric import zero_normalised
-from flowsift.operators.reshape import stack_expr, unpivot_features
+from flowsift.operators.reshape import unpivot_features
 from flowsift.schema import AUDITED_FEATURES
 
 TARGETS = ("source_file", "category")
@@ -162,14 +162,16 @@ def feature_cardinality(flows: DataFrame, features: Sequence[str], gate: int = G
 
 def approx_feature_cardinality(flows: DataFrame, features: Sequence[str], rsd: float = 0.01,
                                gate: int = GATE) -> DataFrame:
-    """(feature, approx_distinct, null_rows, under_gate) from one pass of HyperLogLog++ sketches
-    (relative standard deviation ``rsd``) and exact null counts; no shuffle of values."""
-    agg = flows.agg(
-        *[F.approx_count_distinct(zero_normalised(f), rsd).alias(f"d__{f}") for f in features],
-        *[F.count_if(F.col(f).isNull()).alias(f"n__{f}") for f in features],
+    """(feature, approx_distinct, null_rows, under_gate) from HyperLogLog++ sketches (relative
+    standard deviation ``rsd``) per feature and exact null counts, in one pass. Sketches are
+    merged map-side, so no values are shuffled; grouping the unpivoted rows by feature keeps
+    each aggregation buffer to one sketch."""
+    long = unpivot_features(flows, [], features)
+    out = long.groupBy("feature").agg(
+        F.approx_count_distinct(zero_normalised("value"), rsd).alias("approx_distinct"),
+        F.count_if(F.col("value").isNull()).alias("null_rows"),
     )
-    long = agg.selectExpr(stack_expr(features, ["d", "n"], ["approx_distinct", "null_rows"]))
-    return long.select(
+    return out.select(
         "feature",
         F.col("approx_distinct").cast("long").alias("approx_distinct"),
         F.col("null_rows").cast("long").alias("null_rows"),

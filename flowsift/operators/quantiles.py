@@ -3,15 +3,21 @@
 Spark's exact ``percentile`` keeps every value of a group in a single aggregation buffer, which
 breaks when one capture file holds a third of all rows. ``exact_percentiles`` instead:
 
-1. counts rows per distinct (group, value), combining map-side, so floods of equal values collapse;
-2. cuts each group's distinct values into ``buckets`` ranges at approximate splitters
-   (``percentile_approx`` over the distinct values, a small per-group array);
-3. turns per-(group, bucket) row totals into running offsets (a tiny table);
-4. ranks values inside each (group, bucket) with a window, so no task sorts more than about
-   1 / ``buckets`` of a group's distinct values;
+1. counts rows per distinct (group, value), combining map-side, so floods of equal values
+   collapse; the count table is checkpointed once, as three branches read it;
+2. cuts each group's distinct values into ranges at approximate splitters (``percentile_approx``
+   over the distinct values, a small per-group array); a group gets one range per
+   ``bucket_rows`` distinct values (a power of two, up to ``max_buckets``), decided from its own
+   size at run time;
+3. turns per-(group, range) row totals into running offsets (a tiny table);
+4. ranks values inside each (group, range) with a window, so no task sorts more than about
+   ``bucket_rows`` distinct values of a group;
 5. picks the two order statistics around (n - 1) * q and interpolates linearly between them.
 
 The result equals linear interpolation over the sorted non-null values (pandas' default).
+Selecting ranks by repeated sketch-and-count passes would avoid shuffling the distinct values,
+but costs several more passes and per-row searches; at the sizes measured here the sort within
+ranges is faster.
 """
 
 from __future__ import annotations
@@ -22,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _INF = float("inf")
+# Splitters only balance the ranges, so a coarse sketch (about 1% rank error) suffices.
+SPLITTER_ACCURACY = 100
 
 
 def _interpolate(lo: Column, hi: Column, frac: Column) -> Column:
@@ -41,16 +49,18 @@ def exact_percentiles(
     value_col: str,
     quantiles: Sequence[float],
     names: Sequence[str] | None = None,
-    buckets: int = 64,
+    max_buckets: int = 1024,
+    bucket_rows: int = 1_000_000,
 ) -> DataFrame:
-    """Per group: n (non-null values), min, max and each quantile, linearly interpolated.
+    """Per group: n (non-null values), mean, min, max and each quantile, linearly interpolated.
 
     Null values are ignored; infinities sort beyond every number. Groups with no non-null
     value are absent. ``names`` names the quantile columns (default ``q0``, ``q1``, ...).
     """
     if not group_cols:
         # One group over all rows: a constant key keeps the same plan shape.
-        whole = exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value_col, quantiles, names, buckets)
+        whole = exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value_col, quantiles, names,
+                                  max_buckets, bucket_rows)
         return whole.drop("_all")
     group_cols = list(group_cols)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(quantiles))]
@@ -58,14 +68,19 @@ def exact_percentiles(
         F.col("v").isNotNull()
     )
     # -0.0 and 0.0 are one value; Spark normalises them in grouping keys.
-    counts = values.groupBy(*group_cols, "v").agg(F.count(F.lit(1)).alias("c"))
+    counts = values.groupBy(*group_cols, "v").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
 
-    fractions = [i / buckets for i in range(1, buckets)]
+    fractions = [i / max_buckets for i in range(1, max_buckets)]
     splitters = counts.groupBy(*group_cols).agg(
-        F.percentile_approx("v", fractions, 10000).alias("splits"),
+        F.percentile_approx("v", fractions, SPLITTER_ACCURACY).alias("splits"),
         F.sum("c").alias("n"),
+        F.count(F.lit(1)).alias("_distinct"),
     )
-    bucketed = counts.join(splitters, group_cols).withColumn(
+    wanted = F.least(F.lit(max_buckets), F.ceil(F.col("_distinct") / F.lit(bucket_rows)))
+    used = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(wanted, F.lit(1))))).cast("int")
+    step = (F.lit(max_buckets) / used).cast("int")
+    splitters = splitters.withColumn("splits", F.filter("splits", lambda x, i: (i + 1) % step == 0))
+    bucketed = counts.join(splitters.drop("_distinct"), group_cols).withColumn(
         "b", F.size(F.filter("splits", lambda s: s < F.col("v")))
     )
     totals = bucketed.groupBy(*group_cols, "b").agg(F.sum("c").alias("bucket_rows"))
@@ -86,7 +101,8 @@ def exact_percentiles(
     # A row covers the 0-based ranks [cum - c, cum - 1].
     first_rank = F.col("cum") - F.col("c")
     last_rank = F.col("cum") - 1
-    aggs = [F.min("v").alias("min"), F.max("v").alias("max"), F.first("n").alias("n")]
+    aggs = [F.min("v").alias("min"), F.max("v").alias("max"), F.first("n").alias("n"),
+            (F.sum(F.col("v") * F.col("c")) / F.first("n")).alias("mean")]
     for i, q in enumerate(quantiles):
         pos = (F.col("n") - 1) * F.lit(float(q))
         lo = F.floor(pos)
@@ -94,7 +110,7 @@ def exact_percentiles(
         aggs.append(F.max(F.when((first_rank <= lo) & (lo <= last_rank), F.col("v"))).alias(f"_lo{i}"))
         aggs.append(F.max(F.when((first_rank <= hi) & (hi <= last_rank), F.col("v"))).alias(f"_hi{i}"))
     picked = ranked.groupBy(*group_cols).agg(*aggs)
-    out = [*group_cols, "n", "min", "max"]
+    out = [*group_cols, "n", "mean", "min", "max"]
     for i, (q, name) in enumerate(zip(quantiles, names)):
         pos = (F.col("n") - 1) * F.lit(float(q))
         frac = pos - F.floor(pos)

@@ -192,7 +192,8 @@ def prepare_features(flows: DataFrame, fit_on: str = "all", seed: int = 42) -> t
     """
     clean = feat.clean_flow_features(label_flows(flows), keep=(*KEYS, *LABEL_COLUMNS))
     split = sampling.stratified_split(clean, "category", seed)
-    prep = fit_preparation(split if fit_on == "all" else split.where(F.col("split") == "train"))
+    # Fitting on all rows needs no split, so the fit reads the cleaned rows directly.
+    prep = fit_preparation(clean if fit_on == "all" else split.where(F.col("split") == "train"))
     return apply_preparation(split, prep), prep
 
 

@@ -33,9 +33,21 @@ def clean_features(df: DataFrame, features=FEATURES) -> DataFrame:
     )
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spreads an input that arrives in fewer splits than half the cores over all cores.
+
+    A table stored as one large row group is read by a single task, which then does all the
+    per-row work of the stage. Large inputs arrive in many splits and are returned unchanged,
+    so this adds no shuffle at scale. Planning the scan runs no job."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed flow lines, repeats and every delivery included; NaN features become null."""
-    return clean_features(read_table(spark, data_dir, "flow_records"))
+    return clean_features(spread_small_input(read_table(spark, data_dir, "flow_records")))
 
 
 def with_labels(df: DataFrame, source_col: str = "source_file") -> DataFrame:
