@@ -294,12 +294,10 @@ def split_audit_report(spark: SparkSession, data_dir: str) -> dict[str, DataFram
     """The split audit's outputs from one preparation run: shares, sizes, missing cells per
     split, the dropped-column check and the indicator values of train."""
     splits = preprocess_splits(spark, data_dir)
-    feats = [c for c in splits.columns if c not in (*KEYS, "split", *LABEL_COLUMNS)]
-    missing = sum((F.col(c).isNull().cast("long") for c in feats), F.lit(0).cast("long"))
     return {
         "shares": label_shares(splits),
         "sizes": sizes_of_splits(splits),
-        "null_cells": splits.groupBy("split").agg(F.sum(missing).alias("null_cells")),
+        "null_cells": null_cells_of_splits(splits),
         "dropped_column_absent": spark.createDataFrame(
             [("header_length" not in splits.columns,)], "header_length_absent boolean"),
         "indicators": column_contract(splits.where(F.col("split") == "train")).where(F.col("kind") == "indicator"),
@@ -319,3 +317,18 @@ def feature_vectors(splits: DataFrame, labels: list[str] | None = None) -> DataF
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared row as a label index and one feature vector."""
     return feature_vectors(preprocess_splits(spark, data_dir))
+
+
+def null_cells_of_splits(splits: DataFrame) -> DataFrame:
+    """(split, rows, null_cells): missing feature cells per split (null or NaN)."""
+    feats = [c for c in splits.columns if c not in (*KEYS, "split", *LABEL_COLUMNS)]
+    missing = sum((F.coalesce(F.col(c).isNull() | F.isnan(c), F.lit(True)).cast("long") for c in feats),
+                  F.lit(0).cast("long"))
+    return splits.groupBy("split").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(missing).cast("long").alias("null_cells")
+    )
+
+
+def split_null_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing feature cells in each written split: rows with gaps reach the models' filter."""
+    return null_cells_of_splits(preprocess_splits(spark, data_dir))

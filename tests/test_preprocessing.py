@@ -135,6 +135,8 @@ def test_written_splits_audits(spark):
         cat = [r for r in shares if r["split"] == s and r["label_kind"] == "category"]
         assert sum(r["rows"] for r in cat) == sizes[s]["rows"]
         assert abs(sum(r["pct"] for r in cat) - 100) < 0.1
+    nulls = {r["split"]: r for r in pp.null_cells_of_splits(splits).collect()}
+    assert sum(r["rows"] for r in nulls.values()) == n and all(r["null_cells"] >= 0 for r in nulls.values())
     vectors = pp.feature_vectors(splits)
     row = vectors.first()
     assert len(row["features"]) == len(splits.columns) - 5

@@ -16,6 +16,7 @@ CASES = [
     (va.capture_column_order, va.CAPTURE_COLUMN_ORDER_SQL),
     (va.capture_file_quality, va.CAPTURE_FILE_QUALITY_SQL),
     (va.feature_distinct_counts, va.FEATURE_DISTINCT_COUNTS_SQL),
+    (va.capture_extra_columns, va.CAPTURE_EXTRA_COLUMNS_SQL),
     (lk.per_file_ranges, lk.PER_FILE_RANGES_SQL),
     (lk.distinct_per_category, lk.DISTINCT_PER_CATEGORY_SQL),
     (lk.feature_mutual_information, lk.FEATURE_MUTUAL_INFORMATION_SQL),
