@@ -11,14 +11,21 @@ from flowsift.schema import AUDITED_FEATURES, FEATURES
 from flowsift.sources.tables import read_flow_records
 
 
-def _inputs(spark: SparkSession, data_dir: str, features=AUDITED_FEATURES):
+def _inputs(spark: SparkSession, data_dir: str, features=AUDITED_FEATURES, shared: bool = True):
+    """The count table and per-file totals. When several roll-ups read the count table it is
+    checkpointed once (to the shared checkpoint folder) rather than recomputed by each."""
     flows = read_flow_records(spark, data_dir).select("source_file", *features)
-    return leakage.feature_value_counts(flows, features), leakage.file_totals(flows)
+    counts = leakage.feature_value_counts(flows, features)
+    totals = leakage.file_totals(flows)
+    if shared:
+        counts = counts.checkpoint(eager=True)
+        totals = totals.checkpoint(eager=True)
+    return counts, totals
 
 
 def per_file_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min, max and distinct count of each audited feature within each capture file."""
-    counts, _ = _inputs(spark, data_dir)
+    counts, _ = _inputs(spark, data_dir, shared=False)
     return leakage.per_file_ranges(counts).select(
         "feature", "source_file", "min", "max", "distinct_values", "constant"
     )
@@ -41,7 +48,7 @@ FROM long GROUP BY feature, source_file
 
 def distinct_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct count of each audited feature within each traffic category."""
-    counts, _ = _inputs(spark, data_dir)
+    counts, _ = _inputs(spark, data_dir, shared=False)
     return leakage.distinct_per_category(counts).select("feature", "category", "distinct_values")
 
 

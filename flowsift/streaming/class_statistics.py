@@ -83,7 +83,7 @@ def current_statistics(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def track_statistics(spark: SparkSession, manifests_dir: str, lines_path: str, table_dir: str,
-                     files_per_trigger: int = 4) -> DataFrame:
+                     files_per_trigger: int = 10) -> DataFrame:
     """Processes every landed manifest not yet committed and returns the current statistics."""
     run_available(delivery_stream(spark, manifests_dir, files_per_trigger), PartialStatsSink(table_dir, lines_path),
                   os.path.join(table_dir, "_checkpoint"))
