@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from flowsift.operators import metrics
 
-FOREST_DEPTH = 12
-FOREST_BINS = 64
+FOREST_DEPTH = 10
+FOREST_BINS = 32
 SVM_ITERATIONS = 30
 SVM_TOLERANCE = 1e-4
 SVM_REGULARISATION = 1e-4

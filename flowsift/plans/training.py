@@ -172,7 +172,8 @@ def _single_model_report(spark: SparkSession, data_dir: str, kind: str) -> DataF
     train, val = _train_val(mi)
     report, _, _ = fit_and_score(kind, train, val, mi, f"{kind} (Single)", 42,
                                  staging=os.path.join(mi.folder, f"nn-{kind}"))
-    return report.select("class", "support", "precision", "recall", "f1")
+    # Classes only predicted (absent from validation) are not reported.
+    return report.where(F.col("support") > 0).select("class", "support", "precision", "recall", "f1")
 
 
 def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
