@@ -23,6 +23,7 @@ from flowsift.operators.reshape import unpivot_features
 from flowsift.plans.sql_fragments import FLOWS_CTE, category_sql, q
 from flowsift.schema import CLEAN_FEATURES, CLIPPED_FEATURE, INDICATOR_PREFIX, KEYS, PROTOCOL_FEATURE
 from flowsift.session import work_dir
+from flowsift.sources.sinks import write_table
 from flowsift.sources.tables import read_flow_records
 
 LABEL_COLUMNS = ("category", "attack_type")
@@ -197,14 +198,17 @@ def prepare_features(flows: DataFrame, fit_on: str = "all", seed: int = 42) -> t
     return apply_preparation(split, prep), prep
 
 
-def write_splits(prepared: DataFrame, path: str) -> None:
-    """Writes the prepared rows as one Parquet table partitioned by split."""
-    prepared.write.mode("overwrite").partitionBy("split").parquet(path)
+def write_splits(prepared: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Writes the prepared rows as one table partitioned by split (Parquet, or headed CSV)."""
+    write_table(prepared, path, fmt, partition_by=("split",))
 
 
-def read_splits(spark: SparkSession, path: str) -> DataFrame:
+def read_splits(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Reads written splits back in table order: keys, split, labels, features, indicators."""
-    df = spark.read.parquet(path)
+    if fmt == "csv":
+        df = spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+    else:
+        df = spark.read.parquet(path)
     indicators = sorted((c for c in df.columns if c.startswith(INDICATOR_PREFIX)),
                         key=lambda c: int(c[len(INDICATOR_PREFIX):]))
     return df.select(*KEYS, "split", *LABEL_COLUMNS, *CLEAN_FEATURES, *indicators)
