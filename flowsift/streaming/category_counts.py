@@ -46,7 +46,11 @@ def partial_counts(lines: DataFrame) -> DataFrame:
 
 
 class CountLogSink:
+    """Writes each micro-batch's partial counts to its own log partition, then emits the
+    updated totals as a snapshot table (one row per capture day and category)."""
+
     def __init__(self, table_dir: str, lines_path: str):
+        self.table_dir = table_dir
         self.log_path = os.path.join(table_dir, "counts")
         self.lines_path = lines_path
 
@@ -57,6 +61,8 @@ class CountLogSink:
         (partial_counts(lines).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.log_path))
+        snapshot = current_counts(batch.sparkSession, self.table_dir).withColumn("as_of_batch", F.lit(batch_id))
+        snapshot.write.mode("overwrite").parquet(os.path.join(self.table_dir, "current", f"batch={batch_id}"))
 
 
 def current_counts(spark: SparkSession, table_dir: str) -> DataFrame:
