@@ -2,8 +2,8 @@
 auditing them.
 
 ``preprocess_splits`` is the end-to-end preparation job: label, drop header_length, clip iat,
-round the protocol into a code, one-hot the codes, downcast, robust-scale (fitted on all rows,
-as the original pipeline does, or on train), split 70/15/15 stratified by category and write one
+round the protocol into a code, one-hot the codes, downcast, robust-scale (fitted on all rows
+by default, or on train only), split 70/15/15 stratified by category and write one
 Parquet table partitioned by split. Reading it back cuts the lineage for everything downstream.
 """
 
@@ -27,7 +27,6 @@ from flowsift.sources.sinks import write_table
 from flowsift.sources.tables import read_flow_records
 
 LABEL_COLUMNS = ("category", "attack_type")
-SPLIT_ORDER = ("train", "val", "test")
 
 
 def clean_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,8 +187,9 @@ def apply_preparation(clean: DataFrame, prep: Preparation, keep=(*KEYS, "split",
 def prepare_features(flows: DataFrame, fit_on: str = "all", seed: int = 42) -> tuple[DataFrame, Preparation]:
     """Labelled flow rows to model-ready rows with a split column (lazily), and the fit.
 
-    ``fit_on='all'`` fits scaling and the code list on every row, as the original pipeline
-    does; ``'train'`` fits them on the train split only, so held-out rows do not leak into them.
+    ``fit_on='all'`` (the default) fits scaling and the code list on every row, so all splits
+    share one scale; ``'train'`` fits them on the train split only, so held-out rows do not
+    influence them.
     """
     clean = feat.clean_flow_features(label_flows(flows), keep=(*KEYS, *LABEL_COLUMNS))
     split = sampling.stratified_split(clean, "category", seed)
@@ -243,7 +243,7 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes_of_splits(preprocess_splits(spark, data_dir))
 
 
-def column_contract(train: DataFrame) -> DataFrame:
+def split_column_check(train: DataFrame) -> DataFrame:
     """Kind and position of every column of a split, with the sorted distinct values of each
     protocol indicator (one aggregate over the split)."""
     spark = train.sparkSession
@@ -273,7 +273,7 @@ def column_contract(train: DataFrame) -> DataFrame:
 def split_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column check of the written train split: the dropped feature is gone and every protocol
     indicator holds only 0 and 1, unscaled."""
-    return column_contract(preprocess_splits(spark, data_dir).where(F.col("split") == "train"))
+    return split_column_check(preprocess_splits(spark, data_dir).where(F.col("split") == "train"))
 
 
 def label_shares(splits: DataFrame) -> DataFrame:
@@ -304,7 +304,7 @@ def split_audit_report(spark: SparkSession, data_dir: str) -> dict[str, DataFram
         "null_cells": null_cells_of_splits(splits),
         "dropped_column_absent": spark.createDataFrame(
             [("header_length" not in splits.columns,)], "header_length_absent boolean"),
-        "indicators": column_contract(splits.where(F.col("split") == "train")).where(F.col("kind") == "indicator"),
+        "indicators": split_column_check(splits.where(F.col("split") == "train")).where(F.col("kind") == "indicator"),
     }
 
 

@@ -124,7 +124,7 @@ def test_written_splits_audits(spark):
     sizes = {r["split"]: r for r in pp.sizes_of_splits(splits).collect()}
     assert sizes["all"]["rows"] == n
     assert sizes["train"]["rows"] + sizes["val"]["rows"] + sizes["test"]["rows"] == n
-    contract = pp.column_contract(splits.where("split = 'train'")).collect()
+    contract = pp.split_column_check(splits.where("split = 'train'")).collect()
     names = [r["column"] for r in contract]
     assert "header_length" not in names and "protocol_type" not in names
     for r in contract:
