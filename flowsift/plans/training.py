@@ -140,16 +140,38 @@ def _cv_rows(mi: ModelInput, kinds: Sequence[str], seed: int, k: int = 5) -> tup
     return out, initial
 
 
-def compare_models_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three classifiers fitted on train and scored on validation: one result row each."""
+def _comparison_path(mi: ModelInput, out_path: str | None) -> str:
+    return out_path or os.path.join(mi.folder, "model_comparison.parquet")
+
+
+def _save_rows(spark: SparkSession, rows: list[tuple], path: str, mode: str) -> None:
+    spark.createDataFrame(rows, RESULT_SCHEMA).write.mode(mode).parquet(path)
+
+
+def _save_untrained_loss(spark: SparkSession, initial: list[tuple], comparison_path: str) -> None:
+    """The untrained network's validation loss on folds 1 and 2, beside the comparison table."""
+    spark.createDataFrame(initial, "fold int, untrained_val_loss double").write.mode("overwrite").parquet(
+        os.path.join(os.path.dirname(comparison_path), "untrained_loss.parquet"))
+
+
+def compare_models_holdout(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Three classifiers fitted on train and scored on validation: one result row each,
+    written as the model comparison table and returned."""
     mi = model_input(spark, data_dir)
-    return spark.createDataFrame(_holdout_rows(mi, ("SGD", "RF", "LSTM"), 42), RESULT_SCHEMA)
+    path = _comparison_path(mi, out_path)
+    _save_rows(spark, _holdout_rows(mi, ("SGD", "RF", "LSTM"), 42), path, "overwrite")
+    return spark.read.parquet(path)
 
 
-def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold stratified cross-validation of the three classifiers on train: 15 rows."""
+def cross_validate_models(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Five-fold stratified cross-validation of the three classifiers on train: 15 rows,
+    appended to the model comparison table; the untrained network's loss on folds 1 and 2 is
+    written beside it. Returns the fold rows."""
     mi = model_input(spark, data_dir)
-    rows, _ = _cv_rows(mi, ("SGD", "RF", "LSTM"), 42)
+    rows, initial = _cv_rows(mi, ("SGD", "RF", "LSTM"), 42)
+    path = _comparison_path(mi, out_path)
+    _save_rows(spark, rows, path, "append")
+    _save_untrained_loss(spark, initial, path)
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
@@ -157,13 +179,11 @@ def train_evaluate_models(spark: SparkSession, data_dir: str, out_path: str | No
     """The whole training job: holdout runs then cross-validation, as one 18-row table, written
     to ``out_path`` (default: under the checkpoint folder) and returned."""
     mi = model_input(spark, data_dir)
-    rows = _holdout_rows(mi, ("SGD", "RF", "LSTM"), 42)
+    path = _comparison_path(mi, out_path)
+    _save_rows(spark, _holdout_rows(mi, ("SGD", "RF", "LSTM"), 42), path, "overwrite")
     cv, initial = _cv_rows(mi, ("SGD", "RF", "LSTM"), 42)
-    table = spark.createDataFrame(rows + cv, RESULT_SCHEMA)
-    path = out_path or os.path.join(mi.folder, "model_comparison.parquet")
-    table.write.mode("overwrite").parquet(path)
-    spark.createDataFrame(initial, "fold int, untrained_val_loss double").write.mode("overwrite").parquet(
-        os.path.join(os.path.dirname(path), "untrained_loss.parquet"))
+    _save_rows(spark, cv, path, "append")
+    _save_untrained_loss(spark, initial, path)
     return spark.read.parquet(path)
 
 

@@ -34,7 +34,7 @@ def test_network_gradients_match_finite_differences():
 def test_comparison_rows_beat_majority(spark):
     directory = data_dir("sf0.001")
     out = tr.compare_models_holdout(spark, directory).collect()
-    assert [r["model"] for r in out] == ["SGD (Single)", "RF (Single)", "LSTM (Single)"]
+    assert sorted(r["model"] for r in out) == ["LSTM (Single)", "RF (Single)", "SGD (Single)"]
     for r in out:
         for k, v in r.asDict().items():
             if k not in ("model", "train_time_s", "inference_time_s"):
