@@ -312,3 +312,19 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, folder = ablation_rows(spark, data_dir)
     _, imp = ablation_variant(rows, "with", folder, feat.label_vocabulary(rows))
     return spark.createDataFrame(_rank(imp), "feature string, importance double, rank int")
+
+
+def untrained_network_loss(spark: SparkSession, data_dir: str, folds: tuple[int, ...] = (1, 2)) -> DataFrame:
+    """Validation loss of the network before any training (its seed-42 initial weights) on the
+    held-out rows of cross-validation folds 1 and 2: the baseline the trained loss improves on."""
+    mi = model_input(spark, data_dir)
+    train = mi.rows.where(F.col("split") == "train")
+    folds_path = os.path.join(mi.folder, "folds.parquet")
+    sampling.stratified_folds(train, "category", 5, 42).write.mode("overwrite").parquet(folds_path)
+    folded = spark.read.parquet(folds_path)
+    params = neural.init_params(len(mi.feature_cols), len(mi.classes), 42)
+    out = []
+    for fold in folds:
+        loss, confusion = neural.evaluate(_neural_frame(folded.where(F.col("fold") == fold)), params)
+        out.append((fold, int(sum(confusion.values())), float(loss)))
+    return spark.createDataFrame(out, "fold int, rows bigint, untrained_val_loss double")

@@ -59,3 +59,11 @@ def test_importances_sum_to_one(spark):
     assert len(rows) == 45
     assert sum(r["importance"] for r in rows) == pytest.approx(1.0, abs=1e-6)
     assert sorted(r["rank"] for r in rows) == list(range(1, 46))
+
+
+def test_untrained_loss_near_chance(spark):
+    rows = tr.untrained_network_loss(spark, data_dir("sf0.001")).collect()
+    assert [r["fold"] for r in rows] == [1, 2]
+    for r in rows:
+        # An untrained softmax over six classes sits near ln 6 on average.
+        assert r["rows"] > 0 and 0.5 < r["untrained_val_loss"] < 5.0
