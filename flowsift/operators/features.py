@@ -22,6 +22,17 @@ from flowsift.schema import CLEAN_FEATURES, CLIPPED_FEATURE, INDICATOR_PREFIX, P
 MAX_CODES = 4096
 
 
+def drop_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drops the named columns that exist; absent names are ignored."""
+    return df.drop(*[c for c in columns if c in df.columns])
+
+
+def downcast_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Casts the named columns to float, keeping column order."""
+    cast = set(columns)
+    return df.select(*[F.col(c).cast("float").alias(c) if c in cast else F.col(c) for c in df.columns])
+
+
 def clean_flow_features(flows: DataFrame, features: Sequence[str] = CLEAN_FEATURES,
                         keep: Sequence[str] = ("file_id", "line_no", "source_file")) -> DataFrame:
     """Drops header_length, rounds protocol_type half to even into protocol_code, clips

@@ -57,6 +57,15 @@ def per_file_ranges(counts: DataFrame) -> DataFrame:
     ).withColumn("constant", F.col("distinct_values") == 1)
 
 
+def constant_sources(counts: DataFrame) -> DataFrame:
+    """(feature, constant_files, total_files): files holding exactly one non-null value of the
+    feature, out of all files (an all-null file is not constant)."""
+    return per_file_ranges(counts).groupBy("feature").agg(
+        F.count_if(F.col("constant")).alias("constant_files"),
+        F.count(F.lit(1)).alias("total_files"),
+    )
+
+
 def distinct_per_category(counts: DataFrame) -> DataFrame:
     """(feature, category, distinct_values) of non-null values."""
     return (
@@ -129,9 +138,7 @@ def leakage_audit(counts: DataFrame, totals: DataFrame, gate: int = GATE) -> Dat
     """Per feature: distinct values, files holding exactly one value, all files, and the
     leakage scores against the file and the category (null when gated)."""
     distinct = distinct_counts(counts).select("feature", "distinct_values")
-    constant = per_file_ranges(counts).groupBy("feature").agg(
-        F.count_if(F.col("constant")).alias("constant_files")
-    )
+    constant = constant_sources(counts).select("feature", "constant_files")
     n_files = totals.agg(F.count_distinct("source_file").alias("total_files"))
     scores = leakage_scores(counts, totals, gate)
     wide = scores.groupBy("feature").agg(

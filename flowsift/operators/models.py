@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LinearSVC, OneVsRest, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsift.operators import metrics
@@ -110,3 +110,11 @@ def importances(model, features: Sequence[str]) -> list[tuple[str, float]]:
     """(feature, impurity importance) of a fitted forest, normalised to sum 1."""
     values = model.featureImportances.toArray()
     return list(zip(features, (float(v) for v in values)))
+
+
+def rank_features(spark, importances: list[tuple[str, float]]) -> DataFrame:
+    """(feature, importance, rank): rank 1 is the most important; ties go to the feature name.
+    One row per model feature, so the window holds a bounded table."""
+    df = spark.createDataFrame(importances, "feature string, importance double")
+    order = Window.orderBy(F.desc("importance"), F.asc("feature"))
+    return df.select("feature", "importance", F.row_number().over(order).cast("int").alias("rank"))

@@ -260,7 +260,7 @@ def ablation_variant(rows: DataFrame, variant: str, folder: str, classes: Sequen
             .drop("q95", "capped", "transformed")
         cols = list(FEATURES)
     else:
-        prepared = rows.drop("header_length")
+        prepared = feat.drop_features(rows, ["header_length"])
         cols = [f for f in FEATURES if f != "header_length"]
     params = feat.scaler_params(feat.fit_robust_scaler(prepared, cols))
     scaled = feat.apply_robust_scaler(prepared, params, "double")
@@ -286,11 +286,6 @@ def ablation_variant(rows: DataFrame, variant: str, folder: str, classes: Sequen
     return info, models.importances(fit.model, cols)
 
 
-def _rank(importances: list[tuple[str, float]]) -> list[tuple[str, float, int]]:
-    ordered = sorted(importances, key=lambda t: (-t[1], t[0]))
-    return [(f, v, i) for i, (f, v) in enumerate(ordered, start=1)]
-
-
 def header_length_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of a 50-tree forest with a capped, logged header_length and without it,
     and the feature's importance rank."""
@@ -299,7 +294,8 @@ def header_length_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     out = []
     for variant in ("with", "without"):
         info, imp = ablation_variant(rows, variant, folder, classes)
-        rank = next((r for f, _, r in _rank(imp) if f == "header_length"), None)
+        ranked = models.rank_features(spark, imp).where(F.col("feature") == "header_length").collect()
+        rank = ranked[0]["rank"] if ranked else None
         out.append((info["variant"], info["train_rows"], info["test_rows"], info["feature_count"],
                     info["macro_f1"], info["weighted_f1"], rank))
     return spark.createDataFrame(
@@ -311,7 +307,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance and rank of every feature of the ablation's 'with' forest."""
     rows, folder = ablation_rows(spark, data_dir)
     _, imp = ablation_variant(rows, "with", folder, feat.label_vocabulary(rows))
-    return spark.createDataFrame(_rank(imp), "feature string, importance double, rank int")
+    return models.rank_features(spark, imp)
 
 
 def untrained_network_loss(spark: SparkSession, data_dir: str, folds: tuple[int, ...] = (1, 2)) -> DataFrame:

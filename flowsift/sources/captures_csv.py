@@ -28,6 +28,11 @@ def _file_name(path: Column) -> Column:
     return F.url_decode(F.regexp_replace(raw, r"\+", "%2B"))
 
 
+def with_source_file(df: DataFrame) -> DataFrame:
+    """Adds source_file, the base name of the file each row was read from (file sources only)."""
+    return df.withColumn("source_file", _file_name(F.col("_metadata.file_path")))
+
+
 def _lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return (
         spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").text(folder)
