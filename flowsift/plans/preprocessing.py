@@ -279,11 +279,11 @@ def split_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_shares(splits: DataFrame) -> DataFrame:
     """Rows and percentage (2 decimals) of each category and attack type within each split."""
     per = splits.groupBy("split", "category", "attack_type").agg(F.count(F.lit(1)).alias("rows"))
-    long = per.select("split", F.lit("category").alias("label_kind"), F.col("category").alias("label"), "rows") \
-        .unionByName(per.select("split", F.lit("attack_type").alias("label_kind"),
-                                F.col("attack_type").alias("label"), "rows"))
+    # Both label kinds and the split sizes come from that one aggregate.
+    long = per.selectExpr("split", "stack(2, 'category', category, rows, 'attack_type', attack_type, rows) "
+                                   "as (label_kind, label, rows)")
     agg = long.groupBy("split", "label_kind", "label").agg(F.sum("rows").cast("long").alias("rows"))
-    sizes = splits.groupBy("split").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = per.groupBy("split").agg(F.sum("rows").alias("_size"))
     return agg.join(F.broadcast(sizes), "split").select(
         "split", "label_kind", "label", "rows", F.round(F.lit(100.0) * F.col("rows") / F.col("_size"), 2).alias("pct")
     )
