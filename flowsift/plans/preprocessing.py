@@ -144,12 +144,42 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.stratified_folds(_labelled(spark, data_dir), "category")
 
 
+def _largest_remainder_sql(counts: str, keep: str, out: str) -> str:
+    """SQL: ``out`` rows per class for a part of ``keep`` rows, given a CTE ``counts``
+    (category, n, total) - floors plus one for the largest remainders, ties by name."""
+    return f"""
+  SELECT category, n, fl + CASE WHEN rk <= extra THEN 1 ELSE 0 END AS {out}
+  FROM (SELECT *, row_number() OVER (ORDER BY rem DESC, category) AS rk,
+               k - sum(fl) OVER () AS extra
+        FROM (SELECT category, n, {keep} AS k, ({keep} * n) // total AS fl, ({keep} * n) % total AS rem
+              FROM {counts}))"""
+
+
+_SPLIT_SIZES_CTES = f"""
+cat AS (SELECT {category_sql()} AS category FROM flow_records),
+c AS (SELECT category, count(*) AS n, sum(count(*)) OVER () AS total FROM cat GROUP BY category),
+tr AS ({_largest_remainder_sql("c", "(total - (3 * total + 9) // 10)", "train_rows")}),
+h AS (SELECT category, n - train_rows AS n, sum(n - train_rows) OVER () AS total FROM tr),
+va AS ({_largest_remainder_sql("h", "(total - (total + 1) // 2)", "val_rows")}),
+sizes AS (SELECT tr.category, tr.train_rows, va.val_rows, va.n - va.val_rows AS test_rows
+          FROM tr JOIN va ON tr.category = va.category)"""
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced class weights N / (K * rows) over the train part of the 70/15/15 split."""
     train = stratified_split(spark, data_dir).where(F.col("split") == "train")
     return feat.class_weights(train, "category")
 
 
+CLASS_WEIGHTS_SQL = f"""
+WITH {_SPLIT_SIZES_CTES},
+present AS (SELECT category, train_rows FROM sizes WHERE train_rows > 0)
+SELECT category, CAST(train_rows AS BIGINT) AS {q("rows")},
+       sum(train_rows) OVER () / (count(*) OVER () * train_rows) AS weight
+FROM present
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # The preparation job and the audits of what it writes.
 
@@ -270,6 +300,20 @@ def split_column_check(train: DataFrame) -> DataFrame:
     return cols.join(F.broadcast(distinct), "column", "left").select("column", "position", "kind", "distinct_values")
 
 
+SPLIT_SIZES_SQL = f"""
+WITH {_SPLIT_SIZES_CTES},
+codes AS (SELECT count(DISTINCT CAST(round_even(p, 0) AS BIGINT)) AS k
+          FROM (SELECT CASE WHEN lower(CAST(protocol_type AS VARCHAR)) IN ('nan', '-nan') THEN NULL
+                            ELSE protocol_type END AS p FROM flow_records) WHERE p IS NOT NULL),
+per AS (SELECT 'train' AS split, sum(train_rows) AS n FROM sizes
+        UNION ALL SELECT 'val', sum(val_rows) FROM sizes
+        UNION ALL SELECT 'test', sum(test_rows) FROM sizes),
+alls AS (SELECT split, n FROM per UNION ALL SELECT 'all', sum(n) FROM per)
+SELECT split, CAST(n AS BIGINT) AS {q("rows")}, CAST({5 + len(CLEAN_FEATURES)} + k AS INTEGER) AS columns
+FROM alls, codes WHERE n > 0 OR split = 'all'
+"""
+
+
 def split_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column check of the written train split: the dropped feature is gone and every protocol
     indicator holds only 0 and 1, unscaled."""

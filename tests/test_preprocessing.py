@@ -141,3 +141,10 @@ def test_written_splits_audits(spark):
     row = vectors.first()
     assert len(row["features"]) == len(splits.columns) - 5
     assert vectors.count() == n
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sizes_and_weights_match_sql(spark, folder):
+    directory = data_dir(folder)
+    assert_same_rows(pp.class_weights(spark, directory), pp.CLASS_WEIGHTS_SQL, directory)
+    assert_same_rows(pp.split_sizes(spark, directory), pp.SPLIT_SIZES_SQL, directory)
