@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsift.session import checkpointed
+
 _INF = float("inf")
 # Splitters only balance the ranges, so a coarse sketch (about 1% rank error) suffices.
 SPLITTER_ACCURACY = 100
@@ -68,7 +70,7 @@ def exact_percentiles(
         F.col("v").isNotNull()
     )
     # -0.0 and 0.0 are one value; Spark normalises them in grouping keys.
-    counts = values.groupBy(*group_cols, "v").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
+    counts = checkpointed(values.groupBy(*group_cols, "v").agg(F.count(F.lit(1)).alias("c")))
 
     fractions = [i / max_buckets for i in range(1, max_buckets)]
     splitters = counts.groupBy(*group_cols).agg(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsift.operators import leakage
 from flowsift.plans.sql_fragments import FLOWS_CTE, category_sql, q, unpivot_with_nulls_sql, zero_norm
 from flowsift.schema import AUDITED_FEATURES, FEATURES
+from flowsift.session import checkpointed
 from flowsift.sources.tables import read_flow_records
 
 
@@ -18,8 +19,8 @@ def _inputs(spark: SparkSession, data_dir: str, features=AUDITED_FEATURES, share
     counts = leakage.feature_value_counts(flows, features)
     totals = leakage.file_totals(flows)
     if shared:
-        counts = counts.checkpoint(eager=True)
-        totals = totals.checkpoint(eager=True)
+        counts = checkpointed(counts)
+        totals = checkpointed(totals)
     return counts, totals
 
 

@@ -53,3 +53,12 @@ def ship_by_value(module) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the cluster's checkpoint folder, read from the session's
+    ``spark.checkpoint.dir`` when the context has none yet."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
