@@ -22,8 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    measured = written(quality_rules.measure(docs), "measured-documents")
-    return quality_rules.judge(measured, quality_rules.estimate(measured)).where("kept").select(docs.columns)
+    return quality_rules.rate(docs).where("kept").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -134,6 +134,13 @@ def judge(measured: DataFrame, model: Model) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5))
 
 
+def rate(docs: DataFrame) -> DataFrame:
+    """Measures all rows, fits the rules to them and adds the verdict: quality, base_failed and
+    kept. The measures are written once, because fitting and judging both read them."""
+    measured = written(measure(docs), "text-measures")
+    return judge(measured, estimate(measured))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and quality verdict of every document."""
     measured = written(measure(read_documents(spark, data_dir).select("doc_id", "text")).drop("text"), "text-measures")
