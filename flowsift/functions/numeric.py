@@ -46,8 +46,10 @@ def clip_upper(c: Column | str, upper: Column) -> Column:
 
 
 def round_half_even(c: Column | str) -> Column:
-    """Rounds half to even (2.5 -> 2, 3.5 -> 4) and casts to a long; null stays null."""
-    return F.bround(_col(c), 0).cast("long")
+    """Rounds half to even (2.5 -> 2, 3.5 -> 4) and casts to a long; null stays null, and NaN
+    and infinities become null."""
+    x = _col(c)
+    return F.when(~F.isnan(x) & ~is_infinite(x), F.bround(x, 0)).cast("long")
 
 
 def is_whole(c: Column | str) -> Column:

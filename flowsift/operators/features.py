@@ -18,9 +18,6 @@ from flowsift.operators.quantiles import exact_percentiles
 from flowsift.operators.reshape import unpivot_features
 from flowsift.schema import CLEAN_FEATURES, CLIPPED_FEATURE, INDICATOR_PREFIX, PROTOCOL_FEATURE
 
-# Protocol codes are IP protocol numbers; a vocabulary far beyond that means dirty input.
-MAX_CODES = 4096
-
 
 def drop_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drops the named columns that exist; absent names are ignored."""
@@ -46,12 +43,10 @@ def clean_flow_features(flows: DataFrame, features: Sequence[str] = CLEAN_FEATUR
 
 
 def protocol_vocabulary(df: DataFrame, code_col: str = "protocol_code") -> list[int]:
-    """Observed non-null codes in numeric order (a bounded distinct, checked before collecting)."""
+    """Observed non-null codes in numeric order. Codes are 8-bit IP protocol numbers, so there
+    are few of them."""
     codes = df.where(F.col(code_col).isNotNull()).select(code_col).distinct()
-    found = [r[0] for r in codes.limit(MAX_CODES + 1).collect()]
-    if len(found) > MAX_CODES:
-        raise ValueError(f"more than {MAX_CODES} distinct protocol codes; refusing to one-hot encode")
-    return sorted(int(c) for c in found)
+    return sorted(int(r[0]) for r in codes.collect())
 
 
 def indicator_name(code: int) -> str:
@@ -72,6 +67,9 @@ def fit_robust_scaler(df: DataFrame, features: Sequence[str]) -> DataFrame:
     scale is q75 - q25, or 1 when that is 0."""
     long = unpivot_features(df, [], features)
     pct = exact_percentiles(long, ["feature"], "value", (0.25, 0.5, 0.75), ("q25", "median", "q75"))
+    # A feature without any value keeps its row, with null statistics.
+    every = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    pct = every.join(pct, "feature", "left")
     iqr = F.col("q75") - F.col("q25")
     return pct.select(
         "feature", "median", "q25", "q75",
@@ -84,7 +82,7 @@ def apply_robust_scaler(df: DataFrame, params: dict[str, tuple[float, float]],
     """x -> (x - median) / scale per fitted feature, as ``out_type``; null stays null."""
     cols = []
     for c in df.columns:
-        if c in params:
+        if c in params and params[c][0] is not None:
             median, scale = params[c]
             cols.append(((F.col(c).cast("double") - F.lit(median)) / F.lit(scale)).cast(out_type).alias(c))
         else:
@@ -100,7 +98,8 @@ def scaler_params(fitted: DataFrame) -> dict[str, tuple[float, float]]:
 def cap_and_log(df: DataFrame, column: str, q: float = 0.95) -> DataFrame:
     """Adds q95 (the column's interpolated quantile over all rows), capped = min(x, q95) and
     transformed = ln(1 + capped); null stays null."""
-    pct = exact_percentiles(df, [], column, (q,), ("q95",)).select("q95")
+    # The aggregate gives one row, with a null quantile where the column has no value at all.
+    pct = exact_percentiles(df, [], column, (q,), ("q95",)).agg(F.max("q95").alias("q95"))
     capped = clip_upper(F.col(column), F.col("q95"))
     return df.crossJoin(F.broadcast(pct)).withColumn("capped", capped).withColumn(
         "transformed", F.log1p("capped")

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from flowsift.operators import metrics
 
-FOREST_DEPTH = 10
-FOREST_BINS = 32
-SVM_ITERATIONS = 30
+FOREST_DEPTH = 20
+FOREST_BINS = 128
+SVM_ITERATIONS = 100
 SVM_TOLERANCE = 1e-4
 SVM_REGULARISATION = 1e-4
 

@@ -146,6 +146,6 @@ def approx_percentiles(
         )
     )
     return agg.select(
-        *group_cols, "n", "min", "max",
-        *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)],
+        *group_cols, "n", "min",
+        *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)], "max",
     )

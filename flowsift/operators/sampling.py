@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from flowsift.schema import DEFAULT_SEED
 
 ALL_ROWS = "all"
-TARGET_BUCKET_ROWS = 1_000_000
-MIN_BUCKETS = 64
-MAX_BUCKETS = 65536
+# Hash ranges in which a stratum is ranked. The number is fixed, so the rows drawn never depend
+# on how many there are; a stratum of 4 billion rows has a million in each.
+BUCKETS = 4096
 
 
 def largest_remainder(counts: dict[str, int], k: int) -> dict[str, int]:
@@ -57,10 +57,6 @@ def stratum_counts(df: DataFrame, strata: str) -> dict[str, int]:
     return {r[0]: r[1] for r in df.groupBy(strata).count().collect()}
 
 
-def _bucket_count(largest: int) -> int:
-    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(largest / TARGET_BUCKET_ROWS))))
-
-
 def assign_by_rank(
     df: DataFrame,
     strata: str | None,
@@ -85,7 +81,7 @@ def assign_by_rank(
     else:
         work, s_col = df, strata
     counts = counts if counts is not None else stratum_counts(work, s_col)
-    buckets = _bucket_count(max(counts.values(), default=0))
+    buckets = BUCKETS
     h = row_hash(seed, salt, keys)
     hashed = work.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)).cast("int"))
 
@@ -126,7 +122,7 @@ def rank_in_strata(df: DataFrame, strata: str, seed: int = DEFAULT_SEED, salt: s
     """Adds ``_rank``: each row's 1-based position in its stratum's seeded hash order.
     Every row is ranked, with windows over (stratum, hash bucket) partitions only."""
     counts = counts if counts is not None else stratum_counts(df, strata)
-    buckets = _bucket_count(max(counts.values(), default=0))
+    buckets = BUCKETS
     hashed = df.withColumn("_h", row_hash(seed, salt, keys)).withColumn(
         "_b", F.pmod(F.col("_h"), F.lit(buckets)).cast("int")
     )
@@ -217,4 +213,4 @@ def stratified_folds(df: DataFrame, strata: str, k: int = 5, seed: int = DEFAULT
     off_df = df.sparkSession.createDataFrame(list(offsets.items()), f"{strata} string, _class_off int")
     ranked = rank_in_strata(df, strata, seed, "folds", keys, counts).join(F.broadcast(off_df), strata)
     fold = (F.pmod(F.col("_class_off") + F.col("_rank") - 1, F.lit(k)) + 1).cast("int")
-    return ranked.withColumn("fold", fold).drop("_rank", "_class_off")
+    return ranked.withColumn("fold", fold).select(*df.columns, "fold")

@@ -10,10 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, NumericType, StructType
 
-# A report is written as one file only when it is this small; larger results keep their
-# partitioning so no single task writes them.
-SINGLE_FILE_ROWS = 1_000_000
-
 
 def _csv_ready(df: DataFrame) -> DataFrame:
     """Array, map and struct columns as JSON text, which CSV can hold."""
@@ -36,11 +32,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
         writer.format(fmt).save(path)
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    """Writes a small report table (statistics, top-k rows, model comparison) as one headed
-    file when it has at most SINGLE_FILE_ROWS rows (checked first), else as a normal table."""
-    small = df.limit(SINGLE_FILE_ROWS + 1).count() <= SINGLE_FILE_ROWS
-    write_table(df.coalesce(1) if small else df, path, fmt)
+def write_report(df: DataFrame, path: str, fmt: str = "csv", single_file: bool = False) -> None:
+    """Writes a report table; ``single_file`` is for reports of bounded size (statistics, top-k
+    rows, model comparison), which one task then writes."""
+    write_table(df.coalesce(1) if single_file else df, path, fmt)
 
 
 def union_captures(frames: Sequence[DataFrame]) -> DataFrame:

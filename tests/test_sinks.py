@@ -18,7 +18,7 @@ def test_union_by_name_fills_missing(spark):
 def test_report_round_trip(spark, tmp_path):
     df = spark.createDataFrame([("x", 1.5), ("y", None)], "name string, value double")
     path = str(tmp_path / "report")
-    sinks.write_report(df, path)
+    sinks.write_report(df, path, single_file=True)
     parts = [p for p in os.listdir(path) if p.endswith(".csv")]
     assert len(parts) == 1
     back = spark.read.option("header", "true").schema("name string, value double").csv(path)
