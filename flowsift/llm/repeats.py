@@ -160,15 +160,15 @@ def _emit_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         hashes, first_word = _hashed_words(block)
         segments = block.column("segments")
         document = np.repeat(np.arange(block.num_rows), segments.value_lengths().to_numpy(zero_copy_only=False))
-        name, first, n = (x.to_numpy(zero_copy_only=False) for x in segments.flatten().flatten())
+        first, n = (x.to_numpy(zero_copy_only=False) for x in segments.flatten().flatten())
         each = np.repeat(np.arange(len(n)), n)
         at = first[each] + np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
         inside = first_word[document[each]] + at
         content = span_hashes(prefix_sums(hashes), inside, inside + window)
         rows = pa.array(document[each])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(name[each]), pa.array(content.view(np.int64)), block.column("id").take(rows),
-             block.column("key").take(rows), pa.array(at)], names=["name", "content", "id", "key", "first"])
+            [pa.array(content.view(np.int64)), block.column("id").take(rows), block.column("key").take(rows), pa.array(at)],
+            names=["content", "id", "key", "first"])
 
 
 def _emit_kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,11 +200,11 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     judged = candidates.join(earliest, ["name", "content"])
     whole = judged.where("id > earliest").select("key", "first", (F.col("n") + window - 1).alias("n"))
     open_segments = (judged.where("id = earliest and varied").groupBy("key")
-                     .agg(F.collect_list(F.struct("name", "first", "n")).alias("segments")))
+                     .agg(F.collect_list(F.struct("first", "n")).alias("segments")))
     windows = written(texts.join(open_segments, "key").mapInArrow(
-        partial(_emit_windows, window=window), "name long, content long, id long, key long, first long"), "open-windows")
-    earliest = windows.groupBy("name", "content").agg(F.min("id").alias("earliest"))
-    single = (windows.join(earliest, ["name", "content"]).where("id > earliest")
+        partial(_emit_windows, window=window), "content long, id long, key long, first long"), "open-windows")
+    earliest = windows.groupBy("content").agg(F.min("id").alias("earliest"))
+    single = (windows.join(earliest, "content").where("id > earliest")
               .select("key", "first", F.lit(window).cast("long").alias("n")))
     return whole.unionByName(single).groupBy("key").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
 
