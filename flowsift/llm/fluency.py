@@ -1,27 +1,31 @@
 """Scores how fluent texts are with a Kneser-Ney language model trained on trusted text.
 
-The model predicts each character class from the three before it. Its counts come from all
-trusted text. Interpolated modified Kneser-Ney smoothing joins every order's counts with the
-totals of their contexts and with the next shorter order; the joins are dealt out by n-gram.
-With 32 classes there are about a million n-grams of order 4 whatever the corpus, so the
-finished table has a fixed size of 4 MB and is broadcast to score documents.
+The model predicts each character class from the five before it. Its n-grams come from all
+trusted text, so the model grows with the corpus; it stays a distributed table and is never
+held in one place. Interpolated modified Kneser-Ney smoothing joins every order's counts with
+the totals of their contexts and with the next shorter order.
+
+Texts are gathered in blocks. A block asks for the code lengths of its distinct n-grams only,
+so the commonest n-gram takes part in the joins once per block, not once per occurrence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.llm.tables import read_documents, row_key, written
-from flowsift.llm.text import SOLID, blocks, utf8
+from flowsift.llm.tables import read_documents, written
+from flowsift.llm.text import BLOCK_BYTES, SOLID, blocks, utf8
 
-ORDER = 4
+ORDER = 6
 CLASSES = 32
+#: Bytes of text in a block; a longer document has a block of its own.
+GATHERED_BYTES = 1 << 25
 
 # Class of every byte: a to z are 0 to 25, then capitals, digits, white space, marks that end
 # or join words, other ASCII characters, and bytes beyond ASCII.
@@ -35,7 +39,7 @@ _CLASS[128:] = 31
 
 
 def class_ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For every byte, its class in the low 5 bits and those of the three before it above; a
+    """For every byte, its class in the low 5 bits and those of the five before it above; a
     text is taken to follow white space."""
     classes = _CLASS[data]
     grams = classes.copy()
@@ -50,12 +54,48 @@ def class_ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return grams
 
 
-def _emit_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(CLASSES**ORDER, np.int64)
-    for block in blocks(batches):
-        counts += np.bincount(class_ngrams(*utf8(block.column("text"))), minlength=len(counts))
-    grams = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts[grams])], names=["gram", "n"])
+def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams in ascending order, each with the sum of its counts."""
+    order = grams.argsort(kind="stable")
+    grams = grams[order]
+    heads = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else order
+    return grams[heads], np.add.reduceat(counts[order], heads) if len(grams) else counts
+
+
+def _seen(data: np.ndarray, offsets: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of some texts, and how often those to learn from hold each."""
+    marked = np.sort((class_ngrams(data, offsets) << np.uint32(1)) | np.repeat(learned, np.diff(offsets)))
+    heads = np.flatnonzero(np.append(True, marked[1:] != marked[:-1])) if len(marked) else np.zeros(0, np.int64)
+    return _summed(marked[heads] >> np.uint32(1), np.diff(np.append(heads, len(marked))) * (marked[heads] & np.uint32(1)).astype(np.int64))
+
+
+_BLOCK = "block long, rows array<struct<doc_id: long, lang: string, trusted: boolean, learned: boolean, size: long>>, texts binary, grams array<int>, counts array<long>"
+
+
+def _emit_gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = TaskContext.get().partitionId() << 32
+    rows, texts, seen, gathered, number = [], [], [], 0, 0
+
+    def block() -> pa.RecordBatch:
+        own = pa.concat_arrays(rows)
+        grams, counts = _summed(*map(np.concatenate, zip(*seen)))
+        as_list = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([first + number]), as_list(own), pa.array([pa.compress(b"".join(texts), "zstd", asbytes=True)], pa.binary()),
+             as_list(pa.array(grams.astype(np.int32))), as_list(pa.array(counts))], names=["block", "rows", "texts", "grams", "counts"])
+
+    for part in blocks(batches):
+        data, offsets = utf8(part.column("text"))
+        if rows and gathered + len(data) > GATHERED_BYTES:
+            yield block()
+            rows, texts, seen, gathered, number = [], [], [], 0, number + 1
+        known = ["doc_id", "lang", "trusted", "learned"]
+        rows.append(pa.StructArray.from_arrays([*map(part.column, known), pa.array(np.diff(offsets))], names=[*known, "size"]))
+        texts.append(data.tobytes())
+        seen.append(_seen(data, offsets, part.column("learned").to_numpy(zero_copy_only=False).astype(np.uint32)))
+        gathered += len(data)
+    if rows:
+        yield block()
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -67,16 +107,14 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(i - (i + 1) * base * seen[i] / seen[i - 1], 0.1), i) for i in (1, 2, 3)]
 
 
-def _smoothed(counts: DataFrame, order: int, shorter: DataFrame | None) -> DataFrame:
-    """The probability p of the last class of every possible n-gram of one order."""
+def _smoothed(wanted: DataFrame, counts: DataFrame, shorter: DataFrame | None) -> DataFrame:
+    """The probability p of the last class of every wanted n-gram of one order."""
     once, twice, more = _discounts(counts)
     n = F.col("n")
     discount = F.when(n == 1, once).when(n == 2, twice).otherwise(more)
-    contexts = (counts.groupBy((F.col("gram") / CLASSES).cast("long").alias("context"))
-                .agg(F.sum("n").alias("total"), F.sum(discount).alias("freed")))
-    every = counts.sparkSession.range(CLASSES**order).select(
-        F.col("id").alias("gram"), (F.col("id") / CLASSES).cast("long").alias("context"), (F.col("id") % CLASSES**(order - 1)).alias("suffix"))
-    joined = every.join(counts, "gram", "left").join(contexts, "context", "left")
+    context = F.shiftright("gram", 5).alias("context")
+    contexts = counts.groupBy(context).agg(F.sum("n").alias("total"), F.sum(discount).alias("freed"))
+    joined = wanted.select("gram", "suffix", context).join(counts, "gram", "left").join(contexts, "context", "left")
     if shorter is None:
         joined = joined.withColumn("lower", F.lit(1.0 / CLASSES))
     else:
@@ -85,44 +123,71 @@ def _smoothed(counts: DataFrame, order: int, shorter: DataFrame | None) -> DataF
     return joined.select("gram", (own + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("lower")).alias("p"))
 
 
-def train(trusted: DataFrame) -> np.ndarray:
-    """Code length in bits of the last class of every n-gram, from all trusted texts (text)."""
-    counts = {ORDER: written(trusted.select("text").mapInArrow(_emit_counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "ngram-counts")}
+def probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For every distinct n-gram of ``wanted`` (gram), the probability p of its last class after
+    the others, given how often trusted text holds each n-gram: ``counts`` (gram, n)."""
+    seen, asked = {ORDER: counts}, {ORDER: wanted}
     for order in range(ORDER - 1, 0, -1):
-        counts[order] = counts[order + 1].groupBy((F.col("gram") % CLASSES**order).alias("gram")).agg(F.count("*").alias("n"))
+        suffix = F.col("gram") % CLASSES**order
+        # A shorter n-gram counts once for each class that it follows.
+        seen[order] = written(seen[order + 1].groupBy(suffix.alias("gram")).agg(F.count("*").alias("n")), "ngram-counts")
+        asked[order + 1] = asked[order + 1].withColumn("suffix", suffix)
+        asked[order] = written(asked[order + 1].select(F.col("suffix").alias("gram")).distinct(), "wanted-ngrams")
     model = None
     for order in range(1, ORDER + 1):
-        model = _smoothed(counts[order], order, model)
-    table = model.toPandas()
-    bits = np.empty(CLASSES**ORDER, np.float32)
-    bits[table["gram"].to_numpy()] = -np.log2(table["p"].to_numpy())
-    return bits
-
-
-def _emit_perplexity(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        data, offsets = utf8(block.column("text"))
-        size = np.diff(offsets)
-        filled = np.flatnonzero(size)
-        mean = np.full(len(size), np.nan)
-        if len(filled):
-            cost = model.value[class_ngrams(data, offsets)]
-            mean[filled] = np.add.reduceat(cost, offsets[filled], dtype=np.float64) / size[filled]
-        yield pa.RecordBatch.from_arrays([*(c for n, c in zip(block.schema.names, block.columns) if n != "text"), pa.array(np.exp2(mean), from_pandas=True)],
-                                         names=[*(n for n in block.schema.names if n != "text"), "perplexity"])
+        model = written(_smoothed(asked[order] if order > 1 else asked[1].withColumn("suffix", F.lit(0)), seen[order], model), "ngram-probabilities")
+    return model
+
+
+def _emit_perplexity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            rows = batch.column("rows")[i].values
+            size = rows.field("size").to_numpy()
+            ends = np.append(0, np.cumsum(size))
+            data = np.frombuffer(pa.decompress(batch.column("texts")[i].as_buffer(), int(ends[-1]), "zstd"), np.uint8)
+            mean = np.full(len(size), np.nan)
+            if len(data):
+                known, bits = batch.column("known")[i].values.flatten()
+                order = known.to_numpy().argsort()
+                known, bits = known.to_numpy()[order], bits.to_numpy()[order]
+            at = 0
+            while at < len(size):
+                to = max(at + 1, int(np.searchsorted(ends, ends[at] + BLOCK_BYTES, "right")) - 1)
+                filled = at + np.flatnonzero(size[at:to])
+                if len(filled):
+                    cost = bits[np.searchsorted(known, class_ngrams(data[ends[at]:ends[to]], ends[at:to + 1] - ends[at]).astype(np.int32))]
+                    mean[filled] = np.add.reduceat(cost, ends[filled] - ends[at], dtype=np.float64) / size[filled]
+                at = to
+            yield pa.RecordBatch.from_arrays([*(rows.field(c) for c in ("doc_id", "lang", "trusted", "learned")), pa.array(np.exp2(mean), from_pandas=True)],
+                                             names=["doc_id", "lang", "trusted", "learned", "perplexity"])
+
+
+def perplexities(rows: DataFrame) -> DataFrame:
+    """Per row of (doc_id, lang, trusted, learned, text), its perplexity under a model of the
+    texts marked as ``learned``."""
+    gathered = written(rows.mapInArrow(_emit_gathered, _BLOCK), "text-blocks")
+    asked = gathered.select("block", F.explode(F.arrays_zip("grams", "counts")).alias("x")).select("block", F.col("x.grams").alias("gram"), F.col("x.counts").alias("n"))
+    grams = written(asked.groupBy("gram").agg(F.sum("n").alias("n")), "ngram-counts")
+    model = probabilities(grams.where("n > 0"), grams.select("gram"))
+    answers = (asked.select("block", "gram").join(model.select("gram", (-F.log2("p")).cast("float").alias("bits")), "gram")
+               .groupBy("block").agg(F.collect_list(F.struct("gram", "bits")).alias("known")))
+    return (gathered.select("block", "rows", "texts").join(answers, "block", "left").select("rows", "texts", "known")
+            .mapInArrow(_emit_perplexity, "doc_id long, lang string, trusted boolean, learned boolean, perplexity double"))
 
 
 def score(docs: DataFrame, trusted: Column | str, quantile: float = 0.995) -> DataFrame:
     """Per row of ``docs`` (doc_id, text, lang): doc_id, lang, perplexity and kept.
 
-    ``trusted`` marks the rows to learn from. A row is kept if its perplexity is at most the
-    given quantile of the trusted texts in its language; a language without trusted text takes
-    the quantile over all trusted texts. An empty or null text has no perplexity and is not
-    kept. Repeated rows stay."""
-    rows = docs.select("doc_id", "lang", F.coalesce(trusted, F.lit(False)).alias("trusted"), "text")
-    model = docs.sparkSession.sparkContext.broadcast(train(rows.where("trusted")))
-    scored = written(rows.mapInArrow(partial(_emit_perplexity, model=model), "doc_id long, lang string, trusted boolean, perplexity double"), "perplexities")
-    good = scored.where("trusted and perplexity is not null")
+    ``trusted`` marks the rows of trusted text. The model learns from four fifths of these texts;
+    the others, which it has not seen, set the limits: a row is kept if its perplexity is at most
+    their given quantile in its language. A language without such a text takes the quantile over
+    all of them. An empty or null text has no perplexity and is not kept. Repeated rows stay."""
+    rows = docs.select(F.col("doc_id").cast("long"), "lang", F.coalesce(trusted, F.lit(False)).alias("trusted"), "text")
+    # Copies of a text fall on the same side.
+    learned = F.col("trusted") & (F.pmod(F.xxhash64("text"), F.lit(5)) > 0)
+    scored = written(perplexities(rows.withColumn("learned", learned)), "perplexities")
+    good = scored.where("trusted and not learned and perplexity is not null")
     limit = F.percentile_approx("perplexity", quantile, 10_000)
     overall = good.agg(limit.alias("overall"))
     by_language = good.groupBy("lang").agg(limit.alias("own"))

@@ -7,6 +7,7 @@ import collections
 import random
 import re
 
+import numpy as np
 import pytest
 
 from flowsift.llm import fluency, language_id, near_duplicates, quality_rules, repeats, toxicity
@@ -163,9 +164,23 @@ def test_fluency_separates_junk(spark):
 
 
 def test_fluency_probabilities_sum_to_one(spark):
-    bits = fluency.train(spark.createDataFrame([(prose(i, 200),) for i in range(20)], "text string"))
-    sums = (2.0 ** -bits.astype(float)).reshape(-1, fluency.CLASSES).sum(1)
-    assert abs(sums - 1).max() < 1e-4
+    data = np.frombuffer(" ".join(prose(i, 200) for i in range(20)).encode(), np.uint8)
+    grams, counts = np.unique(fluency.class_ngrams(data, np.array([0, len(data)])), return_counts=True)
+    seen = spark.createDataFrame([(int(g), int(n)) for g, n in zip(grams, counts)], "gram int, n long")
+    contexts = [*(int(g) // fluency.CLASSES for g in grams[::50]), 0, 12345, fluency.CLASSES ** (fluency.ORDER - 1) - 1]
+    wanted = spark.createDataFrame([(c * fluency.CLASSES + last,) for c in set(contexts) for last in range(fluency.CLASSES)], "gram int")
+    sums = collections.Counter()
+    for gram, p in fluency.probabilities(seen, wanted).collect():
+        sums[gram // fluency.CLASSES] += p
+    assert len(sums) == len(set(contexts)) and all(abs(s - 1) < 1e-9 for s in sums.values())
+
+
+def test_fluency_does_not_depend_on_blocks(spark):
+    rows = [(i, prose(i % 40, 1 + i), "xx", True, i % 3 == 0) for i in range(120)] + [(500, None, None, False, False), (501, "", "xx", True, True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, trusted boolean, learned boolean")
+    one, many = ({r.doc_id: r.perplexity for r in fluency.perplexities(docs.repartition(n)).collect()} for n in (1, 7))
+    assert len(one) == 122 and one[500] is None and one[501] is None
+    assert all(one[i] == pytest.approx(many[i], rel=1e-6) for i in range(120))
 
 
 def test_empty_tables(spark):
