@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowsift.llm import fluency, language_id, near_duplicates, quality_rules, repeats, toxicity
@@ -153,6 +154,21 @@ def test_toxicity_without_labels(spark, odd_rows):
     assert {r.score for r in toxicity.score(table(spark, odd_rows), classifier).collect()} == {0.5}
 
 
+def test_cells_compare_all_pairs(spark):
+    texts = [prose(i % 30, 80) + f" {prose(1000 + i, 2 + i % 9)}" for i in range(90)]
+    bodies = spark.createDataFrame([(f"n{i}", t) for i, t in enumerate(texts)], "node string, text string")
+    members = bodies.selectExpr("7L as band", "node", "node as label")
+    rarity = np.ones(near_duplicates.COUNTERS, np.float32)
+    found, cells = set(), near_duplicates.cell_pairs(members, bodies).collect()
+    for cell in cells:
+        labels = [m.label for m in cell.members]
+        for i, j in zip(*near_duplicates.similar_within(pa.array([m.text for m in cell.members]), rarity, 0.8)):
+            found.add(frozenset((labels[i], labels[j])))
+    left, right = np.triu_indices(len(texts), 1)
+    alike = near_duplicates.similarities(pa.array([texts[i] for i in left]), pa.array([texts[j] for j in right]), rarity) >= 0.8
+    assert len(cells) == 6 and found == {frozenset((f"n{i}", f"n{j}")) for i, j in zip(left[alike], right[alike])} and found
+
+
 def test_fluency_separates_junk(spark):
     good = [(i, prose(i, 100), "xx", True) for i in range(100)]
     rest = [(200 + i, prose(200 + i, 100), "xx", None) for i in range(20)]
