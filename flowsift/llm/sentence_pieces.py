@@ -9,7 +9,7 @@ sticks out of its stretch.
 Giant documents are dealt out in chunks. Each chunk gives its transfer matrix, the matrices of
 a document are combined to find the best state at every boundary, and then each chunk is traced
 back on its own. Other documents have no boundary inside. No piece crosses the start of a word,
-so words are solved once and remembered.
+so words are solved once and remembered; all new words of one length are solved together.
 """
 
 from __future__ import annotations
@@ -34,9 +34,13 @@ from flowsift.llm.text import blocks
 CHUNK_CHARACTERS = 32_768
 #: Words whose pieces a Python worker remembers before it starts afresh.
 KNOWN_WORDS = 1_000_000
+#: Characters up to which words are solved together, and how many words at once.
+SHORT_WORD, WORDS_AT_ONCE = 32, 8_192
 
 _SPACE = "▁"  # how vocabularies write a space
 _UNIT = re.compile(r"\n| +[^ \n]*|[^ \n]+")
+_BASE = 0xD1342543DE82EF95  # of the fingerprints of pieces
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def combined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -71,6 +75,19 @@ class Pieces:
         #: Scores of all pieces and, as minus infinity, of what only begins one.
         self.begun = {p[:n]: -np.inf for p in self.scores for n in range(1, len(p))} | {p: s for p, (s, _) in self.scores.items()}
         self.known: dict[str, tuple[float, bytes]] = {}
+        found = sorted((self._fingerprint(p), s, i) for p, (s, i) in self.scores.items())
+        self.fingerprints = np.array([f for f, _, _ in found], np.uint64)
+        self.score_of = np.array([s for _, s, _ in found])
+        self.id_of = np.array([i for _, _, i in found], np.int32)
+        self.near = np.zeros(1 << 20, bool)
+        self.near[(self.fingerprints * _SPREAD) >> np.uint64(44)] = True
+
+    @staticmethod
+    def _fingerprint(piece: str) -> int:
+        value = 0
+        for character in piece:
+            value = (value * _BASE + ord(character)) % 2**64
+        return value
 
     def _forward(self, text: str, start: int, end: int) -> tuple[list[float], list[int]]:
         """Best score of every position from ``start`` that pieces starting before ``end``
@@ -105,18 +122,69 @@ class Pieces:
         """Piece ids of the best way from ``start`` to ``stop``, as 32-bit numbers."""
         return self._ids(text, start, self._forward(text, start, end)[1], stop - start)
 
-    def word(self, word: str) -> tuple[float, bytes]:
-        found = self.known.get(word)
-        if found is None:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-            best, back = self._forward(word, 0, len(word))
-            found = self.known[word] = best[-1], self._ids(word, 0, back, len(word))
-        return found
-
-    def encode(self, text: str) -> bytes:
-        """Piece ids of a whole text, which is taken to start with a space."""
-        return b"".join([self.word(w)[1] for w in _UNIT.findall(" " + text)])
+    def _solve_together(self, words: list[str]) -> None:
+        """Remembers the best pieces of words that all have the same number of characters."""
+        size, n = len(words[0]), len(words)
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(n, size).T.astype(np.uint64)
+        longest = min(size, self.longest)
+        # By length of a piece less one, its start, and word: the piece's score and id.
+        scores, ids = np.full((longest, size, n), -np.inf), np.full((longest, size, n), -1, np.int32)
+        scores[0] = self.unknown
+        prints = np.zeros((size, n), np.uint64)
+        for i in range(longest):
+            prints = prints[:size - i] * np.uint64(_BASE) + characters[i:]
+            start, word = np.nonzero(self.near[(prints * _SPREAD) >> np.uint64(44)])
+            wanted = prints[start, word]
+            at = np.minimum(np.searchsorted(self.fingerprints, wanted), len(self.fingerprints) - 1)
+            hit = self.fingerprints[at] == wanted
+            start, word, at = start[hit], word[hit], at[hit]
+            scores[i, start, word], ids[i, start, word] = self.score_of[at], self.id_of[at]
+        best, last = np.full((size + 1, n), -np.inf), np.zeros((size + 1, n), np.int64)
+        best[0] = 0
+        for end in range(1, size + 1):
+            for length in range(min(end, longest), 0, -1):
+                reached = best[end - length] + scores[length - 1, end - length]
+                better = reached > best[end]
+                best[end][better], last[end][better] = reached[better], length
+        at, each, steps = np.full(n, size), np.arange(n), []
+        while at.any():
+            length = last[at, each]
+            steps.append(np.where(at > 0, ids[length - 1, at - length, each], -2))
+            at = at - length
+        path = np.array(steps[::-1]).T
+        used = path != -2
+        joined, ends = path[used].tobytes(), 4 * np.append(0, np.cumsum(used.sum(1)))
+        spelled = (path == -1).any(1)  # has characters that are written as bytes
+        for word, score, start, end, alone in zip(words, best[-1].tolist(), ends[:-1].tolist(), ends[1:].tolist(), spelled.tolist()):
+            self.known[word] = self._solve_alone(word) if alone else (score, joined[start:end])
+
+    def _solve_alone(self, word: str) -> tuple[float, bytes]:
+        best, back = self._forward(word, 0, len(word))
+        return best[-1], self._ids(word, 0, back, len(word))
+
+    def words(self, text: str) -> list[tuple[float, bytes]]:
+        """Score and piece ids of every word of a text."""
+        return self.words_of([text])[0]
+
+    def words_of(self, texts: list[str]) -> list[list[tuple[float, bytes]]]:
+        """Score and piece ids of every word, for each text."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        words = [_UNIT.findall(text) for text in texts]
+        new: dict[int, list[str]] = {}
+        for word in set().union(*words).difference(self.known):
+            new.setdefault(len(word), []).append(word)
+        for size, same in new.items():
+            if size > SHORT_WORD:
+                self.known.update((word, self._solve_alone(word)) for word in same)
+            else:
+                for start in range(0, len(same), WORDS_AT_ONCE):
+                    self._solve_together(same[start:start + WORDS_AT_ONCE])
+        return [list(map(self.known.__getitem__, x)) for x in words]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Piece ids of whole texts, each of which is taken to start with a space."""
+        return [b"".join([ids for _, ids in words]) for words in self.words_of([" " + text for text in texts])]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode()[1:]
@@ -131,7 +199,7 @@ class Pieces:
         out = np.full((self.longest, self.longest), -np.inf)
         free = self._free_stretch(chunk, size)
         first, last = free or (size, 0)
-        middle = sum(self.word(w)[0] for w in _UNIT.findall(chunk[first:last])) if free else 0.0
+        middle = sum(score for score, _ in self.words(chunk[first:last])) if free else 0.0
         tail = self._forward(chunk, last, size)[0][size - last:] if free else None
         for entry in range(min(self.longest, size + 1)):
             best = self._forward(chunk, entry, first)[0]
@@ -145,7 +213,7 @@ class Pieces:
         if not free:
             return self._path(chunk, entry, size, size + leave)
         first, last = free
-        middle = b"".join([self.word(w)[1] for w in _UNIT.findall(chunk[first:last])])
+        middle = b"".join([ids for _, ids in self.words(chunk[first:last])])
         return self._path(chunk, entry, first, first) + middle + self._path(chunk, last, size, size + leave)
 
 
@@ -166,7 +234,7 @@ def _id_lists(ids: list[bytes]) -> pa.Array:
 def _emit_encoded(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     pieces = _loaded(model)
     for block in blocks(batches):
-        yield pa.RecordBatch.from_arrays([block.column("row"), _id_lists([pieces.encode(x) for x in block.column("text").to_pylist()])], names=["row", "ids"])
+        yield pa.RecordBatch.from_arrays([block.column("row"), _id_lists(pieces.encode(block.column("text").to_pylist()))], names=["row", "ids"])
 
 
 def _emit_chunks(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:

@@ -141,6 +141,13 @@ def test_chunks_combine_to_the_best_way(pieces, text):
     assert pieces.decode(ids) == text[1:] if text[0] == " " else text
 
 
+def test_words_solved_together_have_the_best_score(pieces):
+    text = " ".join(TEXTS[9].split()[:300]) + " é\n\n☃☃ " + "abcdefgh" * 5 + "  end"
+    for word, (score, ids) in zip(sentence_pieces._UNIT.findall(text), pieces.words(text), strict=True):
+        assert np.isclose(score, best_score(pieces, word))
+        assert b"".join(pieces.bytes_of[i] for i in np.frombuffer(ids, "<i4")) == word.encode()
+
+
 def test_pieces_restore_every_text(spark, model_file, monkeypatch):
     monkeypatch.setattr(sentence_pieces, "CHUNK_CHARACTERS", 2_000)
     rows = [*enumerate(TEXTS), (3, TEXTS[9]), (4, TEXTS[9])]
