@@ -33,9 +33,9 @@ from flowsift.llm.text import blocks
 #: Characters of a chunk; longer documents are split.
 CHUNK_CHARACTERS = 32_768
 #: Words whose pieces a Python worker remembers before it starts afresh.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
 #: Characters up to which words are solved together, and how many words at once.
-SHORT_WORD, WORDS_AT_ONCE = 32, 8_192
+SHORT_WORD, WORDS_AT_ONCE = 32, 4_096
 
 _SPACE = "▁"  # how vocabularies write a space
 _UNIT = re.compile(r"\n| +[^ \n]*|[^ \n]+")
