@@ -119,6 +119,15 @@ def mutual_information(counts: DataFrame, totals: DataFrame) -> DataFrame:
     return out
 
 
+def features_near_gate(flows: DataFrame, features: Sequence[str], gate: int = GATE) -> list[str]:
+    """Features that may have fewer than ``gate`` distinct values. A sketch clears the others,
+    which are estimated at twice the gate or more, many times the sketch's error away from it,
+    so their values need not be counted. One row per feature reaches the driver."""
+    sketched = approx_feature_cardinality(flows, features, gate=2 * gate)
+    near = {r["feature"] for r in sketched.where("under_gate").select("feature").collect()}
+    return [f for f in features if f in near]
+
+
 def leakage_scores(counts: DataFrame, totals: DataFrame, gate: int = GATE) -> DataFrame:
     """(feature, target, gated, score): I(X; T) / H(T), or 0 when H(T) is 0; null when the
     feature has ``gate`` or more distinct non-null values (then no mutual information is built)."""

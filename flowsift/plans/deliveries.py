@@ -42,14 +42,15 @@ def delivered_lines(deliveries: DataFrame, flows: DataFrame) -> DataFrame:
     )
 
 
-def apply_deliveries(spark: SparkSession, table_path: str, batches: list[DataFrame]) -> DataFrame:
-    """Merges each batch of delivered lines into the keyed table at ``table_path`` in turn.
-
+def apply_deliveries(spark: SparkSession, table_path: str, flows: DataFrame,
+                     batches: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Merges batches of deliveries into the keyed table at ``table_path`` in turn. A batch is
+    the deliveries that landed with it and all that landed so far; their lines are in ``flows``.
     Every merge writes a new version folder and reads it back, so lineage stays short and a
     failed merge leaves the previous version intact. Returns the last version."""
     state = None
-    for version, batch in enumerate(batches, start=1):
-        merged = dl.merge_deliveries(state, batch)
+    for version, (new, so_far) in enumerate(batches, start=1):
+        merged = dl.merge_deliveries(state, delivered_lines(new, flows), so_far)
         out = os.path.join(table_path, f"version={version:06d}")
         merged.write.mode("overwrite").parquet(out)
         state = spark.read.parquet(out)
@@ -60,12 +61,11 @@ def upsert_redelivered_captures(spark: SparkSession, data_dir: str) -> DataFrame
     """Applies deliveries in landing order to the (path, line_no) table, in two batches, then
     applies the whole input again (a no-op), and returns the final table."""
     deliveries = read_capture_files(spark, data_dir)
-    flows = read_flow_records(spark, data_dir)
-    lines = delivered_lines(deliveries, flows)
     cut = deliveries.agg(F.percentile_approx(F.unix_micros("landed_at"), 0.5).alias("m")).first()["m"]
-    early = lines.where(F.unix_micros("landed_at") <= F.lit(cut))
-    late = lines.where(F.unix_micros("landed_at") > F.lit(cut))
-    table = apply_deliveries(spark, work_dir(spark, "flow-table"), [early, late, lines])
+    early = deliveries.where(F.unix_micros("landed_at") <= F.lit(cut))
+    late = deliveries.where(F.unix_micros("landed_at") > F.lit(cut))
+    table = apply_deliveries(spark, work_dir(spark, "flow-table"), read_flow_records(spark, data_dir),
+                             [(early, early), (late, deliveries), (deliveries, deliveries)])
     return table.select("path", "line_no", "file_id", "landed_at", "source_file", *FEATURES)
 
 

@@ -108,8 +108,15 @@ UNION ALL
 
 def leakage_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """I(X; T) / H(T) of all 45 features against file and category, gated at 100 values."""
-    counts, totals = _inputs(spark, data_dir, FEATURES)
-    return leakage.leakage_scores(counts, totals).select("feature", "target", "gated", "score")
+    flows = read_flow_records(spark, data_dir).select("source_file", *FEATURES)
+    near = leakage.features_near_gate(flows, FEATURES)
+    cleared = spark.createDataFrame(
+        [(f, target, True, None) for f in FEATURES if f not in near for target in leakage.TARGETS],
+        "feature string, target string, gated boolean, score double")
+    if not near:
+        return cleared
+    counts, totals = _inputs(spark, data_dir, near)
+    return leakage.leakage_scores(counts, totals).select("feature", "target", "gated", "score").unionByName(cleared)
 
 
 def _scores_ctes(features) -> str:

@@ -40,7 +40,7 @@ def is_late(landed_at: Column, day: Column, days: int = LATE_AFTER_DAYS) -> Colu
 def partial_counts(lines: DataFrame) -> DataFrame:
     day = capture_date("path")
     late = is_late(F.col("landed_at"), day)
-    return lines.groupBy(day.alias("capture_date"), category_of("source_file").alias("category")).agg(
+    return lines.groupBy("file_id", day.alias("capture_date"), category_of("source_file").alias("category")).agg(
         F.count_if(~late).alias("on_time_rows"), F.count_if(late).alias("late_rows")
     )
 
@@ -55,7 +55,7 @@ class CountLogSink:
         self.lines_path = lines_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        lines = lines_of(batch, self.lines_path)
+        lines = lines_of(batch.dropDuplicates(["file_id"]), self.lines_path)
         if lines is None:
             return
         (partial_counts(lines).withColumn("batch_id", F.lit(batch_id))
@@ -66,9 +66,12 @@ class CountLogSink:
 
 
 def current_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The counts so far: the sum of every committed batch's partial counts."""
+    """The counts so far, over all deliveries. A delivery whose manifest landed more than once
+    counts once, as it first landed."""
     log = spark.read.parquet(os.path.join(table_dir, "counts"))
-    return log.groupBy("capture_date", "category").agg(
+    counts = F.struct("on_time_rows", "late_rows")
+    once = log.groupBy("file_id", "capture_date", "category").agg(F.min_by(counts, "batch_id").alias("c"))
+    return once.select("capture_date", "category", "c.*").groupBy("capture_date", "category").agg(
         F.sum("on_time_rows").cast("long").alias("on_time_rows"),
         F.sum("late_rows").cast("long").alias("late_rows"),
     )

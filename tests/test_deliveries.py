@@ -26,9 +26,24 @@ def test_merge_is_idempotent_and_order_free(spark):
     schema = "path string, line_no long, file_id long, landed_at long, v double"
     old = spark.createDataFrame([("p", 1, 10, 1, 1.0), ("p", 2, 10, 1, 2.0), ("p", 3, 10, 1, 3.0)], schema)
     new = spark.createDataFrame([("p", 1, 11, 2, 9.0), ("p", 2, 11, 2, 8.0)], schema)
-    once = dl.merge_deliveries(dl.merge_deliveries(None, old), new)
-    twice = dl.merge_deliveries(once, new)
-    reverse = dl.merge_deliveries(dl.merge_deliveries(None, new), old)
+    first = spark.createDataFrame([("p", 10, 1)], "path string, file_id long, landed_at long")
+    second = spark.createDataFrame([("p", 11, 2)], first.schema)
+    both = first.union(second)
+    once = dl.merge_deliveries(dl.merge_deliveries(None, old, first), new, both)
+    twice = dl.merge_deliveries(once, new, both)
+    reverse = dl.merge_deliveries(dl.merge_deliveries(None, new, second), old, both)
     expect = [("p", 1, 11, 2, 9.0), ("p", 2, 11, 2, 8.0)]
     for df in (once, twice, reverse):
         assert sorted(map(tuple, df.collect())) == expect
+
+
+def test_newest_delivery_without_lines_empties_its_path(spark):
+    schema = "path string, line_no long, file_id long, landed_at long, v double"
+    old = spark.createDataFrame([("p", 1, 10, 1, 1.0), ("q", 1, 20, 1, 2.0)], schema)
+    none = spark.createDataFrame([], schema)
+    first = spark.createDataFrame([("p", 10, 1), ("q", 20, 1)], "path string, file_id long, landed_at long")
+    both = first.union(spark.createDataFrame([("p", 11, 2)], first.schema))
+    emptied = dl.merge_deliveries(dl.merge_deliveries(None, old, first), none, both)
+    again = dl.merge_deliveries(emptied, old, both)  # the old lines don't come back
+    for df in (emptied, again):
+        assert [r.path for r in df.collect()] == ["q"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_dir
+from flowsift.operators import leakage as op
 from flowsift.plans import leakage as lk
 from flowsift.plans import validation as va
 
@@ -42,3 +43,12 @@ def test_approx_distinct_within_five_percent(spark):
         e = exact[r["feature"]]
         assert abs(r["approx_distinct"] - e["distinct_values"]) <= 0.05 * e["distinct_values"]
         assert r["null_rows"] == e["null_rows"]
+
+
+def test_gate_keeps_features_below_100_values(spark):
+    rows = spark.range(2_000).selectExpr("'a' AS source_file", *[f"CAST(id % {n} AS double) AS v{n}" for n in (99, 100, 101, 1999)])
+    features = ["v99", "v100", "v101", "v1999"]
+    near = op.features_near_gate(rows, features)
+    assert near == ["v99", "v100", "v101"]
+    scores = op.leakage_scores(op.feature_value_counts(rows, near), op.file_totals(rows))
+    assert {r.feature: r.gated for r in scores.collect()} == {"v99": False, "v100": True, "v101": True}
