@@ -111,6 +111,16 @@ def test_near_duplicates_share_a_class(spark):
     assert classes[200] == classes[201] == (200, 2) and classes[203] == (202, 2) and classes[None] == (None, 1)
 
 
+def test_near_copies_of_a_common_text_share_a_class(spark):
+    base = prose(1, 300).split()
+    variants = [[f"new{i}" if at in (50 + i, 150 + i, 250 + i) else w for at, w in enumerate(base)] for i in range(40)]
+    rows = [(i, " ".join(base)) for i in range(60)] + [(100 + i, " ".join(v)) for i, v in enumerate(variants)]
+    rows += [(1000 + i, prose(1000 + i, 300)) for i in range(200)]
+    got = {r.doc_id: (r.class_id, r.n_copies) for r in near_duplicates.near_duplicate_classes(table(spark, rows)).collect()}
+    assert {got[i] for i, _ in rows[:100]} == {(0, 100)}
+    assert all(got[i] == (i, 1) for i, _ in rows[100:])
+
+
 def test_near_duplicates_connect_through_others(spark):
     words = [f"w{i}" for i in range(600)]
     rows = [(i, " ".join(words[i * 12:i * 12 + 300])) for i in range(20)]
