@@ -1,220 +1,85 @@
 """Encodes texts into the pieces of a SentencePiece vocabulary, and decodes them exactly.
 
-A text is cut into the pieces whose scores have the largest sum. Adding scores along a path and
-taking the best of several paths are the two operations of the max-plus semiring, so the best
-way through a stretch of text is a matrix over boundary states, and matrices of neighbouring
-stretches combine associatively. A boundary state is the number of characters by which a piece
-sticks out of its stretch.
-
-Giant documents are dealt out in chunks. Each chunk gives its transfer matrix, the matrices of
-a document are combined to find the best state at every boundary, and then each chunk is traced
-back on its own. Other documents have no boundary inside. No piece crosses the start of a word,
-so words are solved once and remembered; all new words of one length are solved together.
+The vocabulary's own library merges characters into pieces, so the ids are those that a model
+trained with the vocabulary expects. No piece crosses the start of a word. Giant documents are
+therefore cut at word starts, their chunks are encoded in different tasks, and the joined ids
+are the same as those of the whole text.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.llm.tables import read_documents, written
+from flowsift.llm.tables import read_documents
 from flowsift.llm.text import blocks
 
-#: Characters of a chunk; longer documents are split.
+#: Characters of a chunk, to which the rest of its last word is added; longer documents are split.
 CHUNK_CHARACTERS = 32_768
-#: Words whose pieces a Python worker remembers before it starts afresh.
-KNOWN_WORDS = 250_000
-#: Characters up to which words are solved together, and how many words at once.
-SHORT_WORD, WORDS_AT_ONCE = 32, 4_096
 
 _SPACE = "▁"  # how vocabularies write a space
-_UNIT = re.compile(r"\n| +[^ \n]*|[^ \n]+")
-_BASE = 0xD1342543DE82EF95  # of the fingerprints of pieces
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
-
-
-def combined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Max-plus product of two transfer matrices (axis 0: entry state, axis 1: exit state)."""
-    return (left[:, :, None] + right[None, :, :]).max(1)
+_WORD_START = re.compile("(?<! ) (?=.)", re.DOTALL)
 
 
 class Pieces:
-    """A vocabulary's pieces with their scores. A character without a piece of its own is
-    written as bytes and scores less than any piece."""
+    """A vocabulary whose library encodes, and the bytes that each piece stands for."""
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        vocabulary = SentencePieceProcessor(model_proto=model)
-        ids = range(vocabulary.get_piece_size())
-        self.bytes_of = [b""] * len(ids)
-        self.byte_ids, self.scores = {}, {}
-        for i in ids:
+        self.vocabulary = vocabulary = SentencePieceProcessor(model_proto=model)
+        self.bytes_of = [b""] * vocabulary.get_piece_size()
+        byte_ids = {}
+        for i in range(len(self.bytes_of)):
             piece = vocabulary.id_to_piece(i)
             if vocabulary.is_byte(i):
                 self.bytes_of[i] = bytes([int(piece[3:5], 16)])
-                self.byte_ids[self.bytes_of[i][0]] = i
+                byte_ids[self.bytes_of[i][0]] = i
             elif not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_unused(i)):
                 piece = piece.replace(_SPACE, " ")
+                if "\n" in piece and len(piece) > 1 or " " in piece.lstrip(" "):
+                    raise ValueError("the vocabulary has pieces that join words")
                 self.bytes_of[i] = piece.encode()
-                self.scores[piece] = vocabulary.get_score(i), i
-        if any("\n" in p and len(p) > 1 or " " in p.lstrip(" ") for p in self.scores):
-            raise ValueError("the vocabulary has pieces that join words")
-        self.longest = max(map(len, self.scores))
-        self.unknown = min((s for s, _ in self.scores.values()), default=0.0) - 10
-        #: Scores of all pieces and, as minus infinity, of what only begins one.
-        self.begun = {p[:n]: -np.inf for p in self.scores for n in range(1, len(p))} | {p: s for p, (s, _) in self.scores.items()}
-        self.known: dict[str, tuple[float, bytes]] = {}
-        found = sorted((self._fingerprint(p), s, i) for p, (s, i) in self.scores.items())
-        self.fingerprints = np.array([f for f, _, _ in found], np.uint64)
-        self.score_of = np.array([s for _, s, _ in found])
-        self.id_of = np.array([i for _, _, i in found], np.int32)
-        self.near = np.zeros(1 << 20, bool)
-        self.near[(self.fingerprints * _SPREAD) >> np.uint64(44)] = True
-
-    @staticmethod
-    def _fingerprint(piece: str) -> int:
-        value = 0
-        for character in piece:
-            value = (value * _BASE + ord(character)) % 2**64
-        return value
-
-    def _forward(self, text: str, start: int, end: int) -> tuple[list[float], list[int]]:
-        """Best score of every position from ``start`` that pieces starting before ``end``
-        reach, and where the last piece began."""
-        reach = min(len(text), end + self.longest - 1) - start
-        best, back = [0.0] + [-np.inf] * reach, [0] * (reach + 1)
-        text, begun = text[start:start + reach], self.begun
-        for at in range(end - start):
-            here = best[at]
-            if here == -np.inf:
-                continue
-            if here + self.unknown > best[at + 1]:
-                best[at + 1], back[at + 1] = here + self.unknown, at
-            for to in range(at + 1, reach + 1):
-                score = begun.get(text[at:to])
-                if score is None:
-                    break
-                if here + score > best[to]:
-                    best[to], back[to] = here + score, at
-        return best, back
-
-    def _ids(self, text: str, start: int, back: list[int], at: int) -> bytes:
-        ids = []
-        while at > 0:
-            piece = text[start + back[at]:start + at]
-            found = self.scores.get(piece)
-            ids += [found[1]] if found else [self.byte_ids[b] for b in reversed(piece.encode())]
-            at = back[at]
-        return array("i", ids[::-1]).tobytes()
-
-    def _path(self, text: str, start: int, end: int, stop: int) -> bytes:
-        """Piece ids of the best way from ``start`` to ``stop``, as 32-bit numbers."""
-        return self._ids(text, start, self._forward(text, start, end)[1], stop - start)
-
-    def _solve_together(self, words: list[str]) -> None:
-        """Remembers the best pieces of words that all have the same number of characters."""
-        size, n = len(words[0]), len(words)
-        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(n, size).T.astype(np.uint64)
-        longest = min(size, self.longest)
-        # By length of a piece less one, its start, and word: the piece's score and id.
-        scores, ids = np.full((longest, size, n), -np.inf), np.full((longest, size, n), -1, np.int32)
-        scores[0] = self.unknown
-        prints = np.zeros((size, n), np.uint64)
-        for i in range(longest):
-            prints = prints[:size - i] * np.uint64(_BASE) + characters[i:]
-            start, word = np.nonzero(self.near[(prints * _SPREAD) >> np.uint64(44)])
-            wanted = prints[start, word]
-            at = np.minimum(np.searchsorted(self.fingerprints, wanted), len(self.fingerprints) - 1)
-            hit = self.fingerprints[at] == wanted
-            start, word, at = start[hit], word[hit], at[hit]
-            scores[i, start, word], ids[i, start, word] = self.score_of[at], self.id_of[at]
-        best, last = np.full((size + 1, n), -np.inf), np.zeros((size + 1, n), np.int64)
-        best[0] = 0
-        for end in range(1, size + 1):
-            for length in range(min(end, longest), 0, -1):
-                reached = best[end - length] + scores[length - 1, end - length]
-                better = reached > best[end]
-                best[end][better], last[end][better] = reached[better], length
-        at, each, steps = np.full(n, size), np.arange(n), []
-        while at.any():
-            length = last[at, each]
-            steps.append(np.where(at > 0, ids[length - 1, at - length, each], -2))
-            at = at - length
-        path = np.array(steps[::-1]).T
-        used = path != -2
-        joined, ends = path[used].tobytes(), 4 * np.append(0, np.cumsum(used.sum(1)))
-        spelled = (path == -1).any(1)  # has characters that are written as bytes
-        for word, score, start, end, alone in zip(words, best[-1].tolist(), ends[:-1].tolist(), ends[1:].tolist(), spelled.tolist()):
-            self.known[word] = self._solve_alone(word) if alone else (score, joined[start:end])
-
-    def _solve_alone(self, word: str) -> tuple[float, bytes]:
-        best, back = self._forward(word, 0, len(word))
-        return best[-1], self._ids(word, 0, back, len(word))
-
-    def words(self, text: str) -> list[tuple[float, bytes]]:
-        """Score and piece ids of every word of a text."""
-        return self.words_of([text])[0]
-
-    def words_of(self, texts: list[str]) -> list[list[tuple[float, bytes]]]:
-        """Score and piece ids of every word, for each text."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        words = [_UNIT.findall(text) for text in texts]
-        new: dict[int, list[str]] = {}
-        for word in set().union(*words).difference(self.known):
-            new.setdefault(len(word), []).append(word)
-        for size, same in new.items():
-            if size > SHORT_WORD:
-                self.known.update((word, self._solve_alone(word)) for word in same)
-            else:
-                for start in range(0, len(same), WORDS_AT_ONCE):
-                    self._solve_together(same[start:start + WORDS_AT_ONCE])
-        return [list(map(self.known.__getitem__, x)) for x in words]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Piece ids of whole texts, each of which is taken to start with a space."""
-        return [b"".join([ids for _, ids in words]) for words in self.words_of([" " + text for text in texts])]
+        self.space = vocabulary.piece_to_id(_SPACE)
+        self.mark = [byte_ids[b] for b in _SPACE.encode()]
+        self.before_line = len(vocabulary.encode("\n"))
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Piece ids of texts, each of which is taken to start with a space."""
+        out = self.vocabulary.encode(texts, num_threads=1)
+        for i, text in enumerate(texts):
+            if _SPACE in text:
+                out[i] = self._encode_marked(text)
+        return out
+
+    def _encode_marked(self, text: str) -> list[int]:
+        """Writes the character that stands for a space in vocabularies as bytes, because the
+        library would turn it into a space."""
+        first, *others = text.split(_SPACE)
+        ids = self.vocabulary.encode(first) or [self.space]
+        for part in others:
+            # What follows a line break gets no space in front.
+            ids += self.mark + self.vocabulary.encode("\n" + part)[self.before_line:]
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode()[1:]
 
-    def _free_stretch(self, chunk: str, size: int) -> tuple[int, int] | None:
-        """The first and last word starts in a chunk that no entering or leaving piece reaches."""
-        starts = [m.start() for m in _UNIT.finditer(chunk) if self.longest <= m.start() <= size]
-        return (starts[0], starts[-1]) if starts else None
-
-    def transfer(self, chunk: str, size: int) -> np.ndarray:
-        """Transfer matrix of the first ``size`` characters; the rest is what may stick out."""
-        out = np.full((self.longest, self.longest), -np.inf)
-        free = self._free_stretch(chunk, size)
-        first, last = free or (size, 0)
-        middle = sum(score for score, _ in self.words(chunk[first:last])) if free else 0.0
-        tail = self._forward(chunk, last, size)[0][size - last:] if free else None
-        for entry in range(min(self.longest, size + 1)):
-            best = self._forward(chunk, entry, first)[0]
-            row = [best[first - entry] + middle + x for x in tail] if free else best[size - entry:]
-            out[entry, :len(row)] = row
-        return out
 
-    def trace(self, chunk: str, size: int, entry: int, leave: int) -> bytes:
-        """Piece ids of the best way through a chunk between two boundary states."""
-        free = self._free_stretch(chunk, size)
-        if not free:
-            return self._path(chunk, entry, size, size + leave)
-        first, last = free
-        middle = b"".join([ids for _, ids in self.words(chunk[first:last])])
-        return self._path(chunk, entry, first, first) + middle + self._path(chunk, last, size, size + leave)
+def chunks(text: str) -> Iterator[str]:
+    """Cuts a text at word starts. The space there is left out, as encoding puts it back."""
+    start = 0
+    while cut := _WORD_START.search(text, start + CHUNK_CHARACTERS):
+        yield text[start:cut.start()]
+        start = cut.end()
+    yield text[start:]
 
 
 _pieces: dict[int, Pieces] = {}  # kept between the tasks of a Python worker
@@ -227,66 +92,38 @@ def _loaded(model) -> Pieces:
     return _pieces[key]
 
 
-def _id_lists(ids: list[bytes]) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum([len(x) // 4 for x in ids])), pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-
-
 def _emit_encoded(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    """Replaces the text, the last column, by its piece ids."""
     pieces = _loaded(model)
     for block in blocks(batches):
-        yield pa.RecordBatch.from_arrays([block.column("row"), _id_lists(pieces.encode(block.column("text").to_pylist()))], names=["row", "ids"])
+        ids = pa.array(pieces.encode(block.column("text").to_pylist()), pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([*block.columns[:-1], ids], names=[*block.schema.names[:-1], "ids"])
 
 
-def _emit_chunks(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    pieces = _loaded(model)
-    for batch in batches:
-        for key, text in zip(batch.column("key"), batch.column("text")):
-            text = " " + text.as_py()
-            for number, start in enumerate(range(0, len(text), CHUNK_CHARACTERS)):
-                size = min(CHUNK_CHARACTERS, len(text) - start)
-                chunk = text[start:start + size + pieces.longest - 1]
-                yield pa.RecordBatch.from_arrays([pa.array([key.as_py()]), pa.array([number]), pa.array([chunk]), pa.array([size]), pa.array([pieces.transfer(chunk, size).ravel()])],
-                                                 names=["key", "number", "chunk", "size", "transfer"])
-
-
-def _boundary_states(chunks: pd.DataFrame) -> pd.DataFrame:
-    """The best entry and exit state of every chunk of one document."""
-    chunks = chunks.sort_values("number")
-    states = int(len(chunks["transfer"].iloc[0]) ** 0.5)
-    matrices = [np.asarray(m).reshape(states, states) for m in chunks["transfer"]]
-    before = [np.where(np.arange(states) == 0, 0.0, -np.inf), *(m[0] for m in accumulate(matrices, combined))]
-    leave = [0]
-    for reached, matrix in zip(before[-2::-1], reversed(matrices)):
-        leave.append(int((reached + matrix[:, leave[-1]]).argmax()))
-    leave.reverse()
-    return pd.DataFrame({"key": chunks["key"], "number": chunks["number"], "entry": leave[:-1], "leave": leave[1:]})
-
-
-def _emit_traced(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    pieces = _loaded(model)
+def _emit_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = [pieces.trace(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("chunk", "size", "entry", "leave")))]
-        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("number"), _id_lists(ids)], names=["key", "number", "ids"])
+        for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
+            for number, chunk in enumerate(chunks(text.as_py())):
+                yield pa.RecordBatch.from_arrays([pa.array([key]), pa.array([number]), pa.array([chunk])], names=["key", "number", "text"])
 
 
 def encode(docs: DataFrame, model_file: str, text_column: str = "text") -> DataFrame:
-    """Adds ``ids``, the pieces of each whole text, to every row. A null or empty text has the
-    piece of the leading space only. Repeated rows stay; an input column named ids is replaced.
+    """Adds ``ids``, the pieces of each whole text, to every row. A null or empty text has none.
+    Repeated rows stay; an input column named ids is replaced.
 
-    The sum of the vocabulary's scores is maximal. For a vocabulary trained by merging pairs
-    this can differ from the order of its merges; decoding gives the text back either way."""
+    The ids equal the library's own, except that the character U+2581 is kept apart from a
+    space, so that decoding gives every text back."""
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "ids"]).alias("row"), F.coalesce(text_column, F.lit("")).alias("text"))
     row_type = rows.schema["row"].dataType.simpleString()
     giant = F.length("text") >= CHUNK_CHARACTERS
-    short = rows.where(~giant).mapInArrow(partial(_emit_encoded, model=model), f"row {row_type}, ids array<int>")
+    encoded = partial(_emit_encoded, model=model)
+    short = rows.where(~giant).mapInArrow(encoded, f"row {row_type}, ids array<int>")
     keyed = rows.where(giant).withColumn("key", F.md5("text"))
-    chunks = written(keyed.select("key", "text").dropDuplicates(["key"]).mapInArrow(
-        partial(_emit_chunks, model=model), "key string, number long, chunk string, size long, transfer array<double>"), "text-chunks")
-    states = chunks.select("key", "number", "transfer").groupBy("key").applyInPandas(_boundary_states, "key string, number long, entry long, leave long")
-    traced = chunks.select("key", "number", "chunk", "size").join(states, ["key", "number"]).mapInArrow(partial(_emit_traced, model=model), "key string, number long, ids array<int>")
-    whole = traced.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("number", "ids"))).alias("parts"))
+    parts = (keyed.select("key", "text").dropDuplicates(["key"]).mapInArrow(_emit_chunks, "key string, number long, text string")
+             .repartition("key", "number").mapInArrow(encoded, "key string, number long, ids array<int>"))
+    whole = parts.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("number", "ids"))).alias("parts"))
     long = keyed.select("key", "row").join(whole, "key").select("row", F.flatten("parts.ids").alias("ids"))
     return short.unionByName(long).select("row.*", "ids")
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 
 import os
 import random
-from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from flowsift.llm import chat_format, packing, sentence_pieces, vector_search
 
@@ -114,38 +113,13 @@ def model_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-@pytest.fixture(scope="module")
-def pieces(model_file):
-    with open(model_file, "rb") as file:
-        return sentence_pieces.Pieces(file.read())
-
-
-def best_score(pieces, text):
-    """Tries every way to cut a text, without any short cut."""
-    best = [0.0] + [-np.inf] * len(text)
-    for to in range(1, len(text) + 1):
-        for at in range(max(0, to - pieces.longest), to):
-            score = pieces.scores.get(text[at:to], (pieces.unknown if to == at + 1 else -np.inf,))[0]
-            best[to] = max(best[to], best[at] + score)
-    return best[-1]
-
-
-@pytest.mark.parametrize("text", ["the quick brown fox " * 12, "x" * 200, "aab" * 70, "  " * 60 + "é\n\n☃☃ end", "a b " * 40])
-def test_chunks_combine_to_the_best_way(pieces, text):
-    text, size = " " + text, 40
-    chunks = [(text[at:at + size + pieces.longest - 1], min(size, len(text) - at)) for at in range(0, len(text), size)]
-    matrices = [pieces.transfer(*c) for c in chunks]
-    assert np.isclose(reduce(sentence_pieces.combined, matrices)[0, 0], best_score(pieces, text))
-    states = sentence_pieces._boundary_states(pd.DataFrame({"key": "k", "number": range(len(chunks)), "transfer": [m.ravel() for m in matrices]}))
-    ids = np.frombuffer(b"".join(pieces.trace(*c, entry, leave) for c, entry, leave in zip(chunks, states["entry"], states["leave"])), "<i4")
-    assert pieces.decode(ids) == text[1:] if text[0] == " " else text
-
-
-def test_words_solved_together_have_the_best_score(pieces):
-    text = " ".join(TEXTS[9].split()[:300]) + " é\n\n☃☃ " + "abcdefgh" * 5 + "  end"
-    for word, (score, ids) in zip(sentence_pieces._UNIT.findall(text), pieces.words(text), strict=True):
-        assert np.isclose(score, best_score(pieces, word))
-        assert b"".join(pieces.bytes_of[i] for i in np.frombuffer(ids, "<i4")) == word.encode()
+def test_pieces_are_those_of_the_library(spark, model_file, monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "CHUNK_CHARACTERS", 40)
+    texts = ["", "the information about international development", "the quick brown fox " * 12, "x" * 200, "aab" * 70, "  " * 60 + "é\n\n☃☃ end",
+             "a b " * 40, "two  spaces   three " * 9, "government\nwithout\n space " * 8, " " * 41, " ".join(TEXTS[9].split()[:300])]
+    library = SentencePieceProcessor(model_file=model_file)
+    got = sentence_pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model_file).collect()
+    assert {r.doc_id: r.ids for r in got} == dict(enumerate(library.encode(texts)))
 
 
 def test_pieces_restore_every_text(spark, model_file, monkeypatch):
