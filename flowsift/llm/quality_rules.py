@@ -1,10 +1,11 @@
 """Judges text quality with rules whose reliability is estimated instead of assumed.
 
-Each rule looks at one measure of a text and votes for it, against it, or abstains. Nobody
-says which rules to trust: expectation-maximisation finds how often each rule agrees with the
-consensus, over all documents, from the counts of the distinct vote patterns. A text is kept
-by its posterior probability of being good, so one failed rule does not reject it. Everything
-here is built from Spark's own functions.
+Each rule looks at one measure of a text and votes for it, against it, strongly against it, or
+abstains. Nobody says which rules to trust: expectation-maximisation finds how often good and
+bad texts get each vote, over all documents, from the counts of the distinct vote patterns. A
+text is kept by its posterior probability of being good, so one vote against it does not reject
+it, however many texts share that trait. A measure far beyond its limit is stronger evidence and
+can. Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -20,9 +21,12 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 #: Further measures that only rules use.
 _EXTRA = ("n_lines", "n_shouted", "n_stops", "n_distinct_words")
 
-#: The rules' limits are wide: of the good texts, each rejects this share at most. So a rule
-#: that rejects more has found bad texts, even where no other rule agrees.
-MAX_FALSE_ALARMS = 0.01
+#: What a rule can say of a text: it is good, it is past the limit, it is far beyond.
+VOTES = (1, 0, -1)
+#: How often a rule gives each vote to good texts, to texts that are bad in its way and to other
+#: bad ones. The estimates start there, and these weigh only as much as PRIOR_ROWS rows.
+_GOOD, _OWN, _OTHER = (0.95, 0.0495, 0.0005), (0.1, 0.3, 0.6), (0.8, 0.12, 0.08)
+PRIOR_ROWS = 1
 
 _SPACE = "[ \\t-\\r]+"
 
@@ -32,21 +36,21 @@ def _per_word(column: str) -> Column:
 
 
 def _votes() -> dict[str, Column]:
-    """1 for a good text, 0 for a bad one, null to abstain."""
-    def rule(value: Column, good: Column, bad: Column) -> Column:
-        return F.when(value.isNotNull() & good, 1).when(value.isNotNull() & bad, 0)
+    """One of VOTES by rule, or null to abstain."""
+    def rule(value: Column, good: Column, bad: Column, far: Column) -> Column:
+        return F.when(value.isNotNull() & good, 1).when(value.isNotNull() & far, -1).when(value.isNotNull() & bad, 0)
 
     length, symbols, shouted, stops = map(_per_word, ("word_chars", "n_symbols", "n_shouted", "n_stops"))
     repeated, distinct = map(_per_word, ("n_repeat_words", "n_distinct_words"))
     copied = F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1))
     return {
-        "word_length": rule(length, length.between(3, 10), ~length.between(2, 14)),
-        "symbols": rule(symbols, symbols < 0.03, symbols > 0.1),
-        "shouting": rule(shouted, shouted < 0.05, shouted > 0.3),
-        "sentences": rule(stops, stops.between(0.01, 0.4), stops > 0.8),
-        "repeated_words": rule(repeated, repeated < 0.15, repeated > 0.3),
-        "repeated_lines": rule(copied, copied < 0.1, copied > 0.3),
-        "vocabulary": rule(distinct, (distinct > 0.3) | (F.col("n_distinct_words") > 200), distinct < 0.15),
+        "word_length": rule(length, length.between(3, 10), ~length.between(2, 14), ~length.between(1.5, 20)),
+        "symbols": rule(symbols, symbols < 0.03, symbols > 0.1, symbols > 0.3),
+        "shouting": rule(shouted, shouted < 0.05, shouted > 0.3, shouted > 0.6),
+        "sentences": rule(stops, stops.between(0.01, 0.4), stops > 0.8, stops > 1.5),
+        "repeated_words": rule(repeated, repeated < 0.15, repeated > 0.3, repeated > 0.5),
+        "repeated_lines": rule(copied, copied < 0.1, copied > 0.3, copied > 0.6),
+        "vocabulary": rule(distinct, (distinct > 0.3) | (F.col("n_distinct_words") > 200), distinct < 0.15, distinct < 0.05),
     }
 
 
@@ -84,9 +88,9 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return found.select("row", *[c.cast("long").alias(n) for n, c in measures.items()]).select("row.*", *measures)
 
 
-#: Shares of good texts and of each kind of bad ones, and by rule, how often it votes for a text
-#: of each kind when it votes.
-Model = tuple[list[float], dict[str, list[float]]]
+#: Shares of good texts and of each kind of bad ones, and by rule and kind, how often it gives
+#: each of VOTES when it votes.
+Model = tuple[list[float], dict[str, list[tuple[float, ...]]]]
 
 
 def _with_posteriors(cast: DataFrame, model: Model) -> DataFrame:
@@ -96,7 +100,8 @@ def _with_posteriors(cast: DataFrame, model: Model) -> DataFrame:
     for kind, share in enumerate(shares):
         evidence = F.lit(math.log(share))
         for name, by_kind in rates.items():
-            evidence += F.when(F.col(name) == 1, math.log(by_kind[kind])).when(F.col(name) == 0, math.log(1 - by_kind[kind])).otherwise(0.0)
+            good, past, far = map(math.log, by_kind[kind])
+            evidence += F.when(F.col(name) == 1, good).when(F.col(name) == 0, past).when(F.col(name) == -1, far).otherwise(0.0)
         weights.append(F.exp(evidence))
     weighed = cast.withColumn("kinds", F.array(*weights)).withColumn("total", F.aggregate("kinds", F.lit(0.0), lambda a, x: a + x))
     return weighed.withColumn("kinds", F.transform("kinds", lambda x: x / F.col("total"))).drop("total")
@@ -105,23 +110,23 @@ def _with_posteriors(cast: DataFrame, model: Model) -> DataFrame:
 def estimate(measured: DataFrame, rounds: int = 6) -> Model:
     """Fits the kinds by expectation-maximisation over all rows. There is one kind of bad text
     for each rule to start from, because a text can be bad in one way only. The rows reduce to
-    at most three to the power of the number of rules vote patterns."""
+    at most four to the power of the number of rules vote patterns."""
     votes = _votes()
     patterns = written(measured.groupBy(*[v.alias(n) for n, v in votes.items()]).agg(F.count("*").alias("n")), "vote-patterns")
     kinds = range(len(votes) + 1)
-    shares = [0.85, *[0.15 / len(votes)] * len(votes)]
-    rates = {name: [1 - MAX_FALSE_ALARMS, *(0.1 if i == own else 0.8 for i in range(len(votes)))] for own, name in enumerate(votes)}
+    shares = first_shares = [0.85, *[0.15 / len(votes)] * len(votes)]
+    rates = first_rates = {name: [_GOOD, *(_OWN if i == own else _OTHER for i in range(len(votes)))] for own, name in enumerate(votes)}
     for _ in range(rounds):
         members = _with_posteriors(patterns, (shares, rates)).select(*votes, *[(F.col("n") * F.col("kinds")[k]).alias(f"kind{k}") for k in kinds])
-        sums = members.agg(*[F.sum(f"kind{k}") for k in kinds],
-                           *[F.sum(F.when(F.col(n).isin(*cast), F.col(f"kind{k}"))) for n in votes for k in kinds for cast in ((1,), (0, 1))]).first()
-        found = [x or 0.0 for x in sums]
-        total = sum(found[:len(kinds)])
-        shares = [(found[k] + 10 * shares[k]) / (total + 10) for k in kinds]
-        for i, name in enumerate(votes):
-            at = len(kinds) * (1 + 2 * i)
-            rates[name] = [min(max((found[at + 2 * k] + 10 * rates[name][k]) / (found[at + 2 * k + 1] + 10), 0.001), 0.999) for k in kinds]
-            rates[name][0] = max(rates[name][0], 1 - MAX_FALSE_ALARMS)
+        sums = iter(members.agg(*[F.sum(f"kind{k}") for k in kinds],
+                                *[F.sum(F.when(F.col(n) == vote, F.col(f"kind{k}"))) for n in votes for k in kinds for vote in VOTES]).first())
+
+        def updated(first: tuple[float, ...]) -> tuple[float, ...]:
+            found = [(next(sums) or 0.0) + PRIOR_ROWS * x for x in first]
+            return tuple(x / sum(found) for x in found)
+
+        shares = updated(first_shares)
+        rates = {name: [updated(by_kind) for by_kind in first_rates[name]] for name in votes}
     return shares, rates
 
 

@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from flowsift.llm import fluency, language_id, near_duplicates, quality_rules, repeats, toxicity
 
@@ -98,6 +99,20 @@ def test_quality_keeps_prose_and_rejects_each_kind_of_junk(spark):
     assert not kept & {i for i, _ in junk}
 
 
+def test_quality_keeps_a_common_style_that_fails_one_rule(spark):
+    texts = [(i, prose(i, 120)) for i in range(200)]
+    texts += [(1000 + i, re.sub(r"((?:\S+ ){7})", r"\1* ", prose(1000 + i, 120))) for i in range(100)]
+    assert quality_rules.rate(table(spark, texts)).where("kept").count() >= 295
+
+
+@pytest.mark.parametrize("trait", [{"n_symbols": 30}, {"word_chars": 3000}, {"n_shouted": 80}, {"n_stops": 180}, {"n_repeat_words": 80},
+                                   {"n_dup_lines": 4}, {"n_distinct_words": 20}], ids=lambda x: next(iter(x)))
+def test_quality_forgives_any_one_rule(spark, trait):
+    clean = {"n_words": 200, "word_chars": 1000, "n_symbols": 0, "n_dup_lines": 0, "n_repeat_words": 0, "n_lines": 10, "n_shouted": 0, "n_stops": 20, "n_distinct_words": 150}
+    rows = spark.range(300).select("id", *[F.when(F.col("id") % 3 == 0, trait.get(k, v)).otherwise(v).cast("long").alias(k) for k, v in clean.items()])
+    assert quality_rules.judge(rows, quality_rules.estimate(rows)).where("kept").count() == 300
+
+
 def test_near_duplicates_share_a_class(spark):
     base = prose(1, 400).split()
     near = [" ".join(base[:i * 40 + 7] + [f"new{i}"] + base[i * 40 + 8:]) for i in range(8)]
