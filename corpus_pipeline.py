@@ -26,10 +26,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near duplicates."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    others = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps one document of each group of near duplicates, that with the smallest doc_id if any
+    has one. Documents without an id, or with the id of another text, count like all others."""
+    kept = near_duplicates.near_duplicate_classes(docs).where("kept").select("key")
+    keyed = docs.withColumn("key", near_duplicates.document_key()).dropDuplicates(["key"])
+    return keyed.join(kept, "key", "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flowsift.llm import fluency, language_id, near_duplicates, quality_rules, repeats, toxicity
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -136,6 +137,17 @@ def test_near_copies_of_a_common_text_share_a_class(spark):
     assert all(got[i] == (i, 1) for i, _ in rows[100:])
 
 
+def test_one_of_near_duplicates_stays_whatever_the_ids(spark):
+    texts = [prose(i, 100) for i in range(12)]
+    near = texts[8] + " more"
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:9]] + [(3, near), (None, near), (None, texts[0])] + [(20 + i, t) for i, t in enumerate(texts[9:])]
+    docs = table(spark, rows)
+    got = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    expected = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:8]] + [(3, near)] + rows[-3:]
+    assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_near_duplicates_connect_through_others(spark):
     words = [f"w{i}" for i in range(600)]
     rows = [(i, " ".join(words[i * 12:i * 12 + 300])) for i in range(20)]
