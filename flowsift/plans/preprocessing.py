@@ -3,8 +3,8 @@ auditing them.
 
 ``preprocess_splits`` is the end-to-end preparation job: label, drop header_length, clip iat,
 round the protocol into a code, one-hot the codes, downcast, robust-scale (fitted on all rows
-by default, or on train only), split 70/15/15 stratified by category and write one
-Parquet table partitioned by split. Reading it back cuts the lineage for everything downstream.
+by default, or on train only), split 70/15/15 stratified by category and publish one Parquet
+table partitioned by split. The audits and the training jobs read the published version.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from flowsift.operators.quantiles import approx_percentiles
 from flowsift.operators.reshape import unpivot_features
 from flowsift.plans.sql_fragments import FLOWS_CTE, category_sql, q
 from flowsift.schema import CLEAN_FEATURES, CLIPPED_FEATURE, INDICATOR_PREFIX, KEYS, PROTOCOL_FEATURE
-from flowsift.session import work_dir
+from flowsift.sources import versions
 from flowsift.sources.sinks import write_table
-from flowsift.sources.tables import read_flow_records
+from flowsift.sources.tables import read_flow_records, table_path
 
 LABEL_COLUMNS = ("category", "attack_type")
 
@@ -244,20 +244,53 @@ def read_splits(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return df.select(*KEYS, "split", *LABEL_COLUMNS, *CLEAN_FEATURES, *indicators)
 
 
-def preprocess_splits_fitted(spark: SparkSession, data_dir: str, out_path: str | None = None,
-                             fit_on: str = "all") -> tuple[DataFrame, Preparation]:
-    """Runs the preparation job, writes the splits under the checkpoint folder (or ``out_path``)
-    and returns them read back, with the fitted preparation."""
-    path = out_path or os.path.join(work_dir(spark, "splits"), "splits.parquet")
-    prepared, prep = prepare_features(read_flow_records(spark, data_dir), fit_on)
-    write_splits(prepared, path)
-    return read_splits(spark, path), prep
+def save_preparation(spark: SparkSession, prep: Preparation, path: str) -> None:
+    """Writes the fitted codes and scaling as one small table."""
+    rows = [(None, None, None, code) for code in prep.codes] + [(f, m, s, None) for f, (m, s) in prep.scaling.items()]
+    write_table(spark.createDataFrame(rows, "feature string, median double, scale double, code bigint").coalesce(1), path)
 
 
-def preprocess_splits(spark: SparkSession, data_dir: str, out_path: str | None = None,
-                      fit_on: str = "all") -> DataFrame:
-    """Runs the preparation job and returns the written splits."""
-    return preprocess_splits_fitted(spark, data_dir, out_path, fit_on)[0]
+def load_preparation(spark: SparkSession, path: str) -> Preparation:
+    """Reads back what save_preparation wrote: a row per feature and protocol code."""
+    rows = spark.read.parquet(path).collect()
+    return Preparation(sorted(r["code"] for r in rows if r["feature"] is None),
+                       {r["feature"]: (r["median"], r["scale"]) for r in rows if r["feature"] is not None})
+
+
+def _splits_input(spark: SparkSession, data_dir: str) -> str:
+    return versions.input_state(spark, table_path(data_dir, "flow_records"))
+
+
+def publish_splits(spark: SparkSession, data_dir: str, fit_on: str = "all") -> str:
+    """Runs the preparation job and publishes its tables for later jobs: one partition each for
+    train, val and test, and what was fitted. Returns their folder."""
+    def write(folder: str) -> None:
+        prepared, prep = prepare_features(read_flow_records(spark, data_dir), fit_on)
+        write_splits(prepared, os.path.join(folder, "splits.parquet"))
+        save_preparation(spark, prep, os.path.join(folder, "preparation.parquet"))
+
+    return versions.publish(spark, f"splits-{fit_on}", _splits_input(spark, data_dir), write)
+
+
+def current_splits(spark: SparkSession, data_dir: str, fit_on: str = "all") -> tuple[DataFrame, Preparation]:
+    """The published splits of the captures as they are now, and what was fitted for them. The
+    preparation only runs if nobody has published it yet."""
+    folder = versions.current_version(spark, f"splits-{fit_on}", _splits_input(spark, data_dir)) or publish_splits(spark, data_dir, fit_on)
+    return read_splits(spark, os.path.join(folder, "splits.parquet")), load_preparation(spark, os.path.join(folder, "preparation.parquet"))
+
+
+def with_protocol_code(splits: DataFrame) -> DataFrame:
+    """Splits with the protocol code in place of its indicators; null where all of them are 0."""
+    indicators = [c for c in splits.columns if c.startswith(INDICATOR_PREFIX)]
+    codes = [F.when(F.col(c) == 1, F.lit(int(c[len(INDICATOR_PREFIX):]))) for c in indicators]
+    code = F.coalesce(*codes, F.lit(None)).cast("long").alias("protocol_code")
+    return splits.select(*KEYS, "split", *LABEL_COLUMNS, code, *CLEAN_FEATURES)
+
+
+def preprocess_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the preparation job, publishes the train, val and test tables that later jobs read,
+    and returns their rows with the protocol as one code."""
+    return with_protocol_code(read_splits(spark, os.path.join(publish_splits(spark, data_dir), "splits.parquet")))
 
 
 def sizes_of_splits(splits: DataFrame) -> DataFrame:
@@ -270,7 +303,7 @@ def sizes_of_splits(splits: DataFrame) -> DataFrame:
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and column count of each written split and of all of them together."""
-    return sizes_of_splits(preprocess_splits(spark, data_dir))
+    return sizes_of_splits(current_splits(spark, data_dir)[0])
 
 
 def split_column_check(train: DataFrame) -> DataFrame:
@@ -317,7 +350,7 @@ FROM alls, codes WHERE n > 0 OR split = 'all'
 def split_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column check of the written train split: the dropped feature is gone and every protocol
     indicator holds only 0 and 1, unscaled."""
-    return split_column_check(preprocess_splits(spark, data_dir).where(F.col("split") == "train"))
+    return split_column_check(current_splits(spark, data_dir)[0].where(F.col("split") == "train"))
 
 
 def label_shares(splits: DataFrame) -> DataFrame:
@@ -335,13 +368,13 @@ def label_shares(splits: DataFrame) -> DataFrame:
 
 def verify_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and shares of each category and attack type within each written split."""
-    return label_shares(preprocess_splits(spark, data_dir))
+    return label_shares(current_splits(spark, data_dir)[0])
 
 
 def split_audit_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The split audit's outputs from one preparation run: shares, sizes, missing cells per
+    """The split audit's outputs of the published splits: shares, sizes, missing cells per
     split, the dropped-column check and the indicator values of train."""
-    splits = preprocess_splits(spark, data_dir)
+    splits, _ = current_splits(spark, data_dir)
     return {
         "shares": label_shares(splits),
         "sizes": sizes_of_splits(splits),
@@ -364,7 +397,7 @@ def feature_vectors(splits: DataFrame, labels: list[str] | None = None) -> DataF
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared row as a label index and one feature vector."""
-    return feature_vectors(preprocess_splits(spark, data_dir))
+    return feature_vectors(current_splits(spark, data_dir)[0])
 
 
 def null_cells_of_splits(splits: DataFrame) -> DataFrame:
@@ -379,4 +412,4 @@ def null_cells_of_splits(splits: DataFrame) -> DataFrame:
 
 def split_null_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing feature cells in each written split: rows with gaps reach the models' filter."""
-    return null_cells_of_splits(preprocess_splits(spark, data_dir))
+    return null_cells_of_splits(current_splits(spark, data_dir)[0])

@@ -3,8 +3,8 @@ the gated neural network ('LSTM') fitted on the train split and scored on valida
 cross-validation on train, scoring held-out rows, forest importances, the header_length
 ablation and per-epoch F1 of the network.
 
-The prepared rows (finite features only) are vectorised once and written under the checkpoint
-folder; every fit reads that table, so the preparation runs once per job, not once per fit.
+The prepared rows (finite features only) are vectorised once and published; every fit of every
+job on the same captures reads that table.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from flowsift.functions.labels import category_of
 from flowsift.operators import features as feat
 from flowsift.operators import metrics, models, neural, sampling
-from flowsift.plans.preprocessing import LABEL_COLUMNS, Preparation, preprocess_splits_fitted
+from flowsift.plans.preprocessing import LABEL_COLUMNS, Preparation, current_splits
 from flowsift.schema import CLASSES, FEATURES, KEYS, RESULT_COLUMNS
 from flowsift.session import work_dir
-from flowsift.sources.tables import read_flow_records
+from flowsift.sources import versions
+from flowsift.sources.tables import read_flow_records, table_path
 
 RESULT_SCHEMA = "model string, train_time_s double, inference_time_s double, " + ", ".join(
     f"{c} double" for c in RESULT_COLUMNS
@@ -41,18 +42,23 @@ class ModelInput:
 
 
 def model_input(spark: SparkSession, data_dir: str) -> ModelInput:
-    """Runs preparation, keeps rows with finite features, adds the class index and feature
-    vector, and writes the result once for all fits of the job."""
-    folder = work_dir(spark, "model-input")
-    splits, prep = preprocess_splits_fitted(spark, data_dir, os.path.join(folder, "splits.parquet"))
+    """The published splits as model rows: finite features only, with the class index and the
+    feature vector. They are published as well, so all training jobs on the same captures share
+    them. ``folder`` is a new one, for what the job itself writes."""
+    splits, prep = current_splits(spark, data_dir)
     cols = feat.model_feature_columns(splits.columns, (*KEYS, "split", *LABEL_COLUMNS))
-    rows = models.finite_rows(splits, cols)
+
+    def write(folder: str) -> None:
+        rows = models.finite_rows(splits, cols)
+        classes = feat.label_vocabulary(rows.where(F.col("split") == "train"))
+        vectors = models.with_vector(rows.withColumn("label", feat.label_index(classes).cast("double")), cols)
+        vectors.select(*KEYS, "split", *LABEL_COLUMNS, "label", "vector", vector_to_array("vector").alias("features")) \
+            .write.parquet(os.path.join(folder, "vectors.parquet"))
+
+    state = versions.input_state(spark, table_path(data_dir, "flow_records"))
+    rows = spark.read.parquet(os.path.join(versions.published(spark, "model-input", state, write), "vectors.parquet"))
     classes = feat.label_vocabulary(rows.where(F.col("split") == "train"))
-    rows = rows.withColumn("label", feat.label_index(classes).cast("double"))
-    vec = models.with_vector(rows, cols).select(*KEYS, "split", "category", "label", "vector")
-    path = os.path.join(folder, "vectors.parquet")
-    vec.withColumn("features", vector_to_array("vector")).write.mode("overwrite").parquet(path)
-    return ModelInput(spark.read.parquet(path), cols, classes, folder, prep)
+    return ModelInput(rows, cols, classes, work_dir(spark, "training"), prep)
 
 
 def _train_val(mi: ModelInput) -> tuple[DataFrame, DataFrame]:
@@ -66,40 +72,34 @@ def _neural_frame(df: DataFrame) -> DataFrame:
     return out if "weight" in out.columns else out.withColumn("weight", F.lit(1.0))
 
 
+def predict_rows(kind: str, model, rows: DataFrame, classes: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Rows with ``predicted``, the class name that a fitted model of this kind gives them."""
+    if kind != "LSTM":
+        return models.score(model, rows, classes, keep)
+    found = neural.predict_frame(_neural_frame(rows), model, keep)
+    return found.select(*keep, models.predicted_names(found, classes).alias("predicted"))
+
+
 def fit_and_score(kind: str, train: DataFrame, scored: DataFrame, mi: ModelInput, run: str,
                   seed: int = 42, staging: str | None = None, watch: DataFrame | None = None):
     """Fits one model kind on ``train`` and scores ``scored``; returns (report, times, model).
     ``watch`` is the table whose loss drives the network's early stopping (default: scored)."""
-    keep = [*KEYS, "split", "category"]
+    start = time.perf_counter()
     if kind == "SGD":
-        fit = models.fit_linear_svm(train)
-        model, train_s = fit.model, fit.train_seconds
-        start = time.perf_counter()
-        report, eval_s = models.evaluate_run(
-            models.score(model, scored, mi.classes, keep).withColumnRenamed("category", "actual"), run
-        )
+        model = models.fit_linear_svm(train).model
     elif kind == "RF":
-        fit = models.fit_random_forest(train, seed=seed)
-        model, train_s = fit.model, fit.train_seconds
-        start = time.perf_counter()
-        report, eval_s = models.evaluate_run(
-            models.score(model, scored, mi.classes, keep).withColumnRenamed("category", "actual"), run
-        )
+        model = models.fit_random_forest(train, seed=seed).model
     elif kind == "LSTM":
-        t0 = time.perf_counter()
         model = neural.train_gated_network(
             _neural_frame(train), _neural_frame(watch if watch is not None else scored), mi.classes,
             len(mi.feature_cols), seed=seed, staging_path=staging,
         )
-        train_s = time.perf_counter() - t0
-        start = time.perf_counter()
-        pred = neural.predict_frame(_neural_frame(scored), model, keep)
-        named = pred.select(*keep, models.predicted_names(pred, mi.classes).alias("predicted"))
-        report, eval_s = models.evaluate_run(named.withColumnRenamed("category", "actual"), run)
     else:
         raise ValueError(f"unknown model kind {kind!r}")
-    infer_s = time.perf_counter() - start
-    return report, (train_s, max(infer_s, eval_s)), model
+    fitted = time.perf_counter()
+    named = predict_rows(kind, model, scored, mi.classes, [*KEYS, "split", "category"])
+    report, _ = models.evaluate_run(named.withColumnRenamed("category", "actual"), run)
+    return report, (fitted - start, time.perf_counter() - fitted), model
 
 
 def result_row(report: DataFrame, run: str, times: tuple[float, float]) -> tuple:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from flowsift.operators import neural
@@ -31,6 +32,36 @@ def test_network_gradients_match_finite_differences():
             assert grads[name].ravel()[j] == pytest.approx((up - down) / (2 * eps), rel=1e-4, abs=1e-7)
 
 
+def made_up_rows(spark, n=900, seed=3):
+    """Three well separated classes, each flow repeated under a key of its own."""
+    rng = np.random.default_rng(seed)
+    label = rng.integers(0, 3, n)
+    x = rng.normal(size=(n, 4)) + np.eye(4)[label] * 3
+    rows = [(1, i, v.tolist(), int(c), 1.0) for i, (v, c) in enumerate(zip(x, label))]
+    return spark.createDataFrame(rows, "file_id long, line_no long, features array<double>, label long, weight double")
+
+
+def test_network_fit_does_not_depend_on_cores(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(neural, "ROWS_PER_WORKER", 100)
+    rows = made_up_rows(spark)
+    fits = []
+    for tasks in ("1", "8"):  # files are packed into tasks as on one core and on eight
+        spark.conf.set("spark.sql.files.minPartitionNum", tasks)
+        fits.append(neural.train_gated_network(rows.repartition(int(tasks)), rows, ["a", "b", "c"], 4, epochs=3, staging_path=str(tmp_path / tasks)))
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+    for name in neural.PARAM_NAMES:
+        assert np.allclose(fits[0].params[name], fits[1].params[name], atol=1e-9)
+
+
+def test_early_stopping_restores_the_best_epoch(spark, tmp_path):
+    rows = made_up_rows(spark, 400)
+    unlike = made_up_rows(spark, 200, seed=9).withColumn("label", (F.col("label") + 1) % 3)  # loss rises while the fit improves
+    model = neural.train_gated_network(rows, unlike, ["a", "b", "c"], 4, patience=2, staging_path=str(tmp_path / "rows"))
+    losses = [h["val_loss"] for h in model.history]
+    assert len(losses) == model.best_epoch + 2 and losses[model.best_epoch - 1] == min(losses)
+    assert neural.evaluate(unlike, model.params)[0] == pytest.approx(min(losses))
+
+
 def test_comparison_rows_beat_majority(spark):
     directory = data_dir("sf0.001")
     out = tr.compare_models_holdout(spark, directory).collect()

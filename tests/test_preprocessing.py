@@ -119,7 +119,7 @@ def test_class_weights_law(spark):
 
 def test_written_splits_audits(spark):
     directory = data_dir("sf0.001")
-    splits = pp.preprocess_splits(spark, directory)
+    splits, _ = pp.current_splits(spark, directory)
     n = spark.read.parquet(f"{directory}/flow_records.parquet").count()
     sizes = {r["split"]: r for r in pp.sizes_of_splits(splits).collect()}
     assert sizes["all"]["rows"] == n
