@@ -45,6 +45,24 @@ def _interpolate(lo: Column, hi: Column, frac: Column) -> Column:
     )
 
 
+def with_value_ranges(counts: DataFrame, group_cols: Sequence[str], max_buckets: int, bucket_rows: int, *totals: Column) -> DataFrame:
+    """Adds ``b``, the range that each value ``v`` of a table with a row per distinct value falls
+    in, and ``totals`` over its group. Ranges hold about ``bucket_rows`` distinct values."""
+    fractions = [i / max_buckets for i in range(1, max_buckets)]
+    splitters = counts.groupBy(*group_cols).agg(
+        F.percentile_approx("v", fractions, SPLITTER_ACCURACY).alias("splits"),
+        F.count(F.lit(1)).alias("_distinct"),
+        *totals,
+    )
+    wanted = F.least(F.lit(max_buckets), F.ceil(F.col("_distinct") / F.lit(bucket_rows)))
+    used = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(wanted, F.lit(1))))).cast("int")
+    step = (F.lit(max_buckets) / used).cast("int")
+    splitters = splitters.withColumn("splits", F.filter("splits", lambda x, i: (i + 1) % step == 0))
+    return counts.join(splitters.drop("_distinct"), list(group_cols)).withColumn(
+        "b", F.size(F.filter("splits", lambda s: s < F.col("v")))
+    ).drop("splits")
+
+
 def exact_percentiles(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -72,19 +90,7 @@ def exact_percentiles(
     # -0.0 and 0.0 are one value; Spark normalises them in grouping keys.
     counts = checkpointed(values.groupBy(*group_cols, "v").agg(F.count(F.lit(1)).alias("c")))
 
-    fractions = [i / max_buckets for i in range(1, max_buckets)]
-    splitters = counts.groupBy(*group_cols).agg(
-        F.percentile_approx("v", fractions, SPLITTER_ACCURACY).alias("splits"),
-        F.sum("c").alias("n"),
-        F.count(F.lit(1)).alias("_distinct"),
-    )
-    wanted = F.least(F.lit(max_buckets), F.ceil(F.col("_distinct") / F.lit(bucket_rows)))
-    used = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(wanted, F.lit(1))))).cast("int")
-    step = (F.lit(max_buckets) / used).cast("int")
-    splitters = splitters.withColumn("splits", F.filter("splits", lambda x, i: (i + 1) % step == 0))
-    bucketed = counts.join(splitters.drop("_distinct"), group_cols).withColumn(
-        "b", F.size(F.filter("splits", lambda s: s < F.col("v")))
-    )
+    bucketed = with_value_ranges(counts, group_cols, max_buckets, bucket_rows, F.sum("c").alias("n"))
     totals = bucketed.groupBy(*group_cols, "b").agg(F.sum("c").alias("bucket_rows"))
     offsets = totals.withColumn(
         "offset",

@@ -190,11 +190,12 @@ def three_way_sizes(counts: dict[str, int], held_fraction=0.3, test_share=0.5) -
     return {c: (train[c], val[c], held[c] - val[c]) for c in counts}
 
 
-def stratified_split(df: DataFrame, strata: str, seed: int = DEFAULT_SEED,
-                     keys: Sequence[str] = ("file_id", "line_no"), counts: dict | None = None) -> DataFrame:
-    """Adds split 'train', 'val' or 'test' in 70/15/15 proportions, exact per class."""
+def stratified_split(df: DataFrame, strata: str, seed: int = DEFAULT_SEED, keys: Sequence[str] = ("file_id", "line_no"),
+                     counts: dict | None = None, minimum: int = 2) -> DataFrame:
+    """Adds split 'train', 'val' or 'test' in 70/15/15 proportions, exact per class. Classes need
+    ``minimum`` rows; a class of one row is in one split only."""
     counts = counts if counts is not None else stratum_counts(df, strata)
-    _check_min_rows(counts, 2, "a stratified split")
+    _check_min_rows(counts, minimum, "a stratified split")
     sizes = three_way_sizes(counts)
     cuts = {c: [t, t + v, t + v + s] for c, (t, v, s) in sizes.items()}
     return assign_by_rank(df, strata, cuts, ["train", "val", "test"], "split", seed, "split", keys, counts)

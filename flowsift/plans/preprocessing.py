@@ -20,6 +20,7 @@ from flowsift.operators import features as feat
 from flowsift.operators import sampling
 from flowsift.operators.quantiles import approx_percentiles
 from flowsift.operators.reshape import unpivot_features
+from flowsift.plans.identity import with_row_ids
 from flowsift.plans.sql_fragments import FLOWS_CTE, category_sql, q
 from flowsift.schema import CLEAN_FEATURES, CLIPPED_FEATURE, INDICATOR_PREFIX, KEYS, PROTOCOL_FEATURE
 from flowsift.sources import versions
@@ -120,8 +121,10 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A simple random sample of exactly min(100000, N) rows (seed 42)."""
-    return sampling.sample_n(_labelled(spark, data_dir), 100_000)
+    """A simple random sample of exactly min(100000, N) rows (seed 42). Rows are drawn by ids of
+    their own, so that copies of a line are drawn independently."""
+    rows = with_row_ids(read_flow_records(spark, data_dir)).select(*KEYS, category_of("source_file").alias("category"), "row_id")
+    return sampling.sample_n(rows, 100_000, keys=["row_id"]).drop("row_id")
 
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:

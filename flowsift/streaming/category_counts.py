@@ -13,23 +13,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.functions.labels import category_of
+from flowsift.functions.labels import capture_date, category_of
 from flowsift.streaming.deliveries import delivery_stream, lines_of, run_available
 
 LATE_AFTER_DAYS = 4
 
 
-_DAY_FOLDERS = r"(?:^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+/[^/]+$"
-
-
-def capture_date(path: Column | str) -> Column:
-    """Date from the yyyy/mm/dd folders just before the run folder, or null."""
-    p = F.col(path) if isinstance(path, str) else path
-    parts = [F.regexp_extract(p, _DAY_FOLDERS, i) for i in (1, 2, 3)]
-    text = F.concat_ws("-", *parts)
-    return F.when(parts[0] != "", F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
-
-
 def is_late(landed_at: Column, day: Column, days: int = LATE_AFTER_DAYS) -> Column:
     """Landed at or after 00:00 UTC of the capture day plus ``days``; never late without a day.
     Compared in epoch seconds, so the session time zone plays no part."""
