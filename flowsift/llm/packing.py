@@ -64,11 +64,11 @@ class _WordIds:
             if ids is None:
                 mark = marks.get(word[-1], b"")
                 letters = (word[:-1] if mark else word).lower()
-                ids = known.get(letters) if letters.isalpha() else None
+                if not letters.isalpha() or max(letters) >= "\u02b0":  # beyond Latin letters, case and accents have rules of their own
+                    others.append(word)
+                    continue
+                ids = known.get(letters)
                 if ids is None:
-                    if not letters.isalpha() or max(letters) >= "\u02b0":  # beyond Latin letters, case and accents have rules of their own
-                        others.append(word)
-                        continue
                     ids = known[letters] = self._merged(letters)
                 ids += mark
             found[word] = ids

@@ -128,3 +128,19 @@ def test_pieces_restore_every_text(spark, model_file, monkeypatch):
     encoded = sentence_pieces.encode(spark.createDataFrame(rows, "ids long, text string").withColumnRenamed("ids", "doc_id"), model_file)
     got = sentence_pieces.decode(encoded, model_file).collect()
     assert sorted((r.doc_id, r.decoded) for r in got) == sorted((i, t or "") for i, t in rows)
+
+
+def test_word_ids_do_not_depend_on_earlier_words():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        vocabulary = file.read()
+    # Pairs that differ in case, final letters or marks only.
+    words = ["οδος", "ΟΔΟΣ", "\u092a\u095d", "\u092a\u095d.", "Élan,", "élan", "ÉLAN", "straße.", "STRASSE"]
+    for order in (words, words[::-1]):
+        ids = packing._WordIds(vocabulary)
+        for word in order:
+            expected = np.array(whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            assert ids.of({word})[word] == expected, word
