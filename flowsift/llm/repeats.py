@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.llm.tables import read_documents, row_key, written
+from flowsift.llm.tables import finished, read_documents, row_key, written
 from flowsift.llm.text import blocks, mixed, prefix_sums, span_hashes, utf8, word_hashes, word_spans
 
 #: Rounds that name pairs, after the one that names runs. Symbols then hold about 5 words.
@@ -223,7 +223,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in added]).alias("row"),
                        F.coalesce(F.col(id_column).cast("long"), F.lit(2**63 - 1)).alias("id"), F.col(text_column).alias("text"))
     rows = rows.withColumn("key", row_key("id", "text"))
-    spans = repeated_spans(rows.select("id", "key", "text"), window)
+    spans = finished(docs.sparkSession, lambda: repeated_spans(rows.select("id", "key", "text"), window), "repeated-spans")
     joined = rows.join(spans, "key", "left").select("row", F.col("text"), "spans")
     kept = joined.mapInArrow(_emit_kept, f"row {rows.schema['row'].dataType.simpleString()}, kept_text string, n_words long, n_removed long")
     return kept.select("row.*", *added)

@@ -2,20 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.session import work_dir
 
+#: Folders written since the innermost finished() began.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` under the cluster's checkpoint folder and reads it back. This cuts the
     lineage, and what is written outlives the executors that computed it."""
     path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    made = _made.get()
+    if made is not None:
+        made.append(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def finished(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Writes what ``build`` returns, then removes the tables that it wrote on the way, so that
+    an operator leaves no more behind than its result."""
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        result = build()
+        _made.reset(outer)
+        outer = None
+        return written(result, purpose)
+    finally:
+        if outer is not None:
+            _made.reset(outer)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_documents(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 

@@ -191,19 +191,34 @@ def test_toxicity_without_labels(spark, odd_rows):
     assert {r.score for r in toxicity.score(table(spark, odd_rows), classifier).collect()} == {0.5}
 
 
-def test_cells_compare_all_pairs(spark):
-    texts = [prose(i % 30, 80) + f" {prose(1000 + i, 2 + i % 9)}" for i in range(90)]
-    bodies = spark.createDataFrame([(f"n{i}", t) for i, t in enumerate(texts)], "node string, text string")
-    members = bodies.selectExpr("7L as band", "node", "node as label")
+def test_connected_texts_link_to_the_first(spark):
+    texts = [prose(i % 5, 80) + f" {prose(1000 + i, 2 + i % 9)}" for i in range(30)]
     rarity = np.ones(near_duplicates.COUNTERS, np.float32)
-    found, cells = set(), near_duplicates.cell_pairs(members, bodies).collect()
-    for cell in cells:
-        labels = [m.label for m in cell.members]
-        for i, j in zip(*near_duplicates.similar_within(pa.array([m.text for m in cell.members]), rarity, 0.8)):
-            found.add(frozenset((labels[i], labels[j])))
     left, right = np.triu_indices(len(texts), 1)
     alike = near_duplicates.similarities(pa.array([texts[i] for i in left]), pa.array([texts[j] for j in right]), rarity) >= 0.8
-    assert len(cells) == 6 and found == {frozenset((f"n{i}", f"n{j}")) for i, j in zip(left[alike], right[alike])} and found
+    found = near_duplicates.similar_within(pa.array(texts), rarity, 0.8)
+    assert set(zip(*found)) == set(zip(left[alike], right[alike])) and alike.any()
+    expected = list(range(len(texts)))
+    for _ in texts:
+        for i, j in zip(*found):
+            expected[i] = expected[j] = min(expected[i], expected[j])
+    assert near_duplicates.first_connected(*found, len(texts)).tolist() == expected
+
+
+def test_near_copies_inside_a_large_group_of_unlike_texts(spark):
+    # A third of the rows share most words, but only made-up pairs among them are near copies.
+    base, rng = prose(1, 200).split(), random.Random(5)
+
+    def variant(i):
+        at = set(rng.sample(range(200), 12))
+        return [f"own{i}x{j}" if j in at else w for j, w in enumerate(base)]
+
+    firsts = [variant(i) for i in range(150)]
+    rows = [(i, " ".join(v)) for i, v in enumerate(firsts)] + [(1000 + i, " ".join([*v[:-2], "changed", "end"])) for i, v in enumerate(firsts)]
+    rows += [(5000 + i, prose(5000 + i, 100)) for i in range(600)]
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(spark, rows)).collect()}
+    assert sum(got[i] == got[1000 + i] for i in range(150)) >= 145
+    assert all(got[i] == i for i, _ in rows[300:])
 
 
 def test_fluency_separates_junk(spark):
