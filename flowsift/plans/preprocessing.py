@@ -94,6 +94,8 @@ def approx_robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = feat.clean_flow_features(read_flow_records(spark, data_dir))
     long = unpivot_features(clean, [], CLEAN_FEATURES)
     pct = approx_percentiles(long, ["feature"], "value", (0.5, 0.25, 0.75), ("median", "q25", "q75"))
+    # A feature without any value keeps its row, with null statistics.
+    pct = spark.createDataFrame([(f,) for f in CLEAN_FEATURES], "feature string").join(pct, "feature", "left")
     iqr = F.col("q75") - F.col("q25")
     return pct.select("feature", "median", "q25", "q75", F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).alias("scale"))
 
