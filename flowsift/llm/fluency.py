@@ -1,45 +1,53 @@
 """Scores how fluent texts are with a Kneser-Ney language model trained on trusted text.
 
-The model predicts each character class from the five before it. Its n-grams come from all
-trusted text, so the model grows with the corpus; it stays a distributed table and is never
-held in one place. Interpolated modified Kneser-Ney smoothing joins every order's counts with
-the totals of their contexts and with the next shorter order.
-
-Texts are gathered in blocks. A block asks for the code lengths of its distinct n-grams only,
-so the commonest n-gram takes part in the joins once per block, not once per occurrence.
+The model predicts each byte from the five before it, with capitals, digits and marks in
+classes of their own; bytes beyond ASCII stand for themselves, so every script is modelled.
+Interpolated modified Kneser-Ney smoothing joins each order's counts, as distributed tables,
+with the totals of their contexts and with the next shorter order. All n-grams of all trusted
+texts are kept, so the model grows with the corpus.
+
+Texts never move: they are scored where they are read. The model is dealt out by the three
+bytes before the predicted one, into as many parts as keep each at a fixed size. Every part is
+broadcast in turn and prices the bytes that fall to it; the sums per text are small rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.llm.tables import read_documents, written
+from flowsift.llm.tables import finished, read_documents, written
 from flowsift.llm.text import BLOCK_BYTES, SOLID, blocks, utf8
 
 ORDER = 6
-CLASSES = 32
-#: Bytes of text in a block; a longer document has a block of its own.
-GATHERED_BYTES = 1 << 25
+CLASSES = 256
+#: Entries of the model that are broadcast at once, about 100 MB as a lookup table.
+PART_ENTRIES = 1 << 22
+#: Entries that a task gathers before it hands them on to be summed.
+GATHERED = 1 << 22
 
 # Class of every byte: a to z are 0 to 25, then capitals, digits, white space, marks that end
-# or join words, other ASCII characters, and bytes beyond ASCII.
-_CLASS = np.full(256, 30, np.uint32)
+# or join words, and other ASCII characters. Bytes beyond ASCII are classes of their own.
+_CLASS = np.arange(256, dtype=np.uint64)
+_CLASS[:128] = 30
 _CLASS[97:123] = np.arange(26)
 _CLASS[65:91] = 26
 _CLASS[48:58] = 27
 _CLASS[~SOLID] = _SPACE = 28
 _CLASS[np.frombuffer(b".,;:?!'\"()-", np.uint8)] = 29
-_CLASS[128:] = 31
+# A table entry's number holds its classes in 48 bits and above them its order; the entry for
+# leaving a context has the order of the n-grams that the context begins, plus 8.
+_TAG, _LEAVING = 48, 8
+_SPREAD = 0x9E3779B97F4A7C15
 
 
 def class_ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For every byte, its class in the low 5 bits and those of the five before it above; a
+    """For every byte, its class in the low 8 bits and those of the five before it above; a
     text is taken to follow white space."""
     classes = _CLASS[data]
     grams = classes.copy()
@@ -50,52 +58,46 @@ def class_ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         for step in range(back):
             at = starts + step
             earlier[at[at < len(data)]] = _SPACE
-        grams |= earlier << np.uint32(5 * back)
+        grams |= earlier << np.uint64(8 * back)
     return grams
 
 
-def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams in ascending order, each with the sum of its counts."""
-    order = grams.argsort(kind="stable")
-    grams = grams[order]
-    heads = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else order
-    return grams[heads], np.add.reduceat(counts[order], heads) if len(grams) else counts
-
-
-def _seen(data: np.ndarray, offsets: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams of some texts, and how often those to learn from hold each."""
-    marked = np.sort((class_ngrams(data, offsets) << np.uint32(1)) | np.repeat(learned, np.diff(offsets)))
-    heads = np.flatnonzero(np.append(True, marked[1:] != marked[:-1])) if len(marked) else np.zeros(0, np.int64)
-    return _summed(marked[heads] >> np.uint32(1), np.diff(np.append(heads, len(marked))) * (marked[heads] & np.uint32(1)).astype(np.int64))
-
-
-_BLOCK = "block long, rows array<struct<doc_id: long, lang: string, trusted: boolean, learned: boolean, size: long>>, texts binary, grams array<int>, counts array<long>"
-
-
-def _emit_gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first = TaskContext.get().partitionId() << 32
-    rows, texts, seen, gathered, number = [], [], [], 0, 0
-
-    def block() -> pa.RecordBatch:
-        own = pa.concat_arrays(rows)
-        grams, counts = _summed(*map(np.concatenate, zip(*seen)))
-        as_list = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([first + number]), as_list(own), pa.array([pa.compress(b"".join(texts), "zstd", asbytes=True)], pa.binary()),
-             as_list(pa.array(grams.astype(np.int32))), as_list(pa.array(counts))], names=["block", "rows", "texts", "grams", "counts"])
-
-    for part in blocks(batches):
-        data, offsets = utf8(part.column("text"))
-        if rows and gathered + len(data) > GATHERED_BYTES:
-            yield block()
-            rows, texts, seen, gathered, number = [], [], [], 0, number + 1
-        known = ["doc_id", "lang", "trusted", "learned"]
-        rows.append(pa.StructArray.from_arrays([*map(part.column, known), pa.array(np.diff(offsets))], names=[*known, "size"]))
-        texts.append(data.tobytes())
-        seen.append(_seen(data, offsets, part.column("learned").to_numpy(zero_copy_only=False).astype(np.uint32)))
-        gathered += len(data)
-    if rows:
-        yield block()
+def _windows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams of some texts in windows of bounded size, each with the place in it where
+    every text starts and ends."""
+    for start in range(0, len(data), BLOCK_BYTES):
+        end, before = min(start + BLOCK_BYTES, len(data)), max(start - ORDER + 1, 0)
+        grams = class_ngrams(data[before:end], np.clip(offsets, before, end) - before)
+        yield grams[start - before:], np.clip(offsets, start, end) - start
+
+
+def _emit_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed() -> tuple[np.ndarray, np.ndarray]:
+        every, n = np.concatenate(grams), np.concatenate(counts)
+        order = every.argsort(kind="stable")
+        every = every[order]
+        heads = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+        return every[heads], np.add.reduceat(n[order], heads)
+
+    def batch() -> pa.RecordBatch:
+        found, n = summed()
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["gram", "n"])
+
+    grams, counts, gathered = [], [], 0
+    for block in blocks(batches):
+        for window, _ in _windows(*utf8(block.column("text"))):
+            found, n = np.unique(window, return_counts=True)
+            grams.append(found)
+            counts.append(n)
+            gathered += len(found)
+            if gathered > GATHERED:
+                found, n = summed()
+                grams, counts, gathered = [found], [n], len(found)
+                if gathered > GATHERED // 2:
+                    yield batch()
+                    grams, counts, gathered = [], [], 0
+    if grams:
+        yield batch()
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -107,87 +109,133 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(i - (i + 1) * base * seen[i] / seen[i - 1], 0.1), i) for i in (1, 2, 3)]
 
 
-def _smoothed(wanted: DataFrame, counts: DataFrame, shorter: DataFrame | None) -> DataFrame:
-    """The probability p of the last class of every wanted n-gram of one order."""
-    once, twice, more = _discounts(counts)
-    n = F.col("n")
-    discount = F.when(n == 1, once).when(n == 2, twice).otherwise(more)
-    context = F.shiftright("gram", 5).alias("context")
-    contexts = counts.groupBy(context).agg(F.sum("n").alias("total"), F.sum(discount).alias("freed"))
-    joined = wanted.select("gram", "suffix", context).join(counts, "gram", "left").join(contexts, "context", "left")
-    if shorter is None:
-        joined = joined.withColumn("lower", F.lit(1.0 / CLASSES))
-    else:
-        joined = joined.join(shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("lower")), "suffix")
-    own = F.coalesce((n - discount) / F.col("total"), F.lit(0.0))
-    return joined.select("gram", (own + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("lower")).alias("p"))
-
-
-def probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """For every distinct n-gram of ``wanted`` (gram), the probability p of its last class after
-    the others, given how often trusted text holds each n-gram: ``counts`` (gram, n)."""
-    seen, asked = {ORDER: counts}, {ORDER: wanted}
+def _entry(number: Column, tag: int, group: Column | None, p: Column) -> list[Column]:
+    return [(number + F.lit(tag << _TAG)).alias("entry"), (F.lit(None).cast("long") if group is None else group).alias("group"), (-F.log2(p)).cast("float").alias("bits")]
+
+
+def train(texts: DataFrame) -> DataFrame:
+    """The model of all ``texts`` (text): entry, group and bits. An entry is an n-gram with the
+    cost of its last class after the others, or a context with the cost of leaving it for the
+    next shorter one. ``group`` holds the three classes before the predicted one; entries with
+    a shorter context have none."""
+    seen = {ORDER: written(texts.select("text").mapInArrow(_emit_counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "ngram-counts")}
     for order in range(ORDER - 1, 0, -1):
-        suffix = F.col("gram") % CLASSES**order
         # A shorter n-gram counts once for each class that it follows.
-        seen[order] = written(seen[order + 1].groupBy(suffix.alias("gram")).agg(F.count("*").alias("n")), "ngram-counts")
-        asked[order + 1] = asked[order + 1].withColumn("suffix", suffix)
-        asked[order] = written(asked[order + 1].select(F.col("suffix").alias("gram")).distinct(), "wanted-ngrams")
-    model = None
-    for order in range(1, ORDER + 1):
-        model = written(_smoothed(asked[order] if order > 1 else asked[1].withColumn("suffix", F.lit(0)), seen[order], model), "ngram-probabilities")
-    return model
-
-
-def _emit_perplexity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            rows = batch.column("rows")[i].values
-            size = rows.field("size").to_numpy()
-            ends = np.append(0, np.cumsum(size))
-            data = np.frombuffer(pa.decompress(batch.column("texts")[i].as_buffer(), int(ends[-1]), "zstd"), np.uint8)
-            mean = np.full(len(size), np.nan)
-            if len(data):
-                known, bits = batch.column("known")[i].values.flatten()
-                order = known.to_numpy().argsort()
-                known, bits = known.to_numpy()[order], bits.to_numpy()[order]
-            at = 0
-            while at < len(size):
-                to = max(at + 1, int(np.searchsorted(ends, ends[at] + BLOCK_BYTES, "right")) - 1)
-                filled = at + np.flatnonzero(size[at:to])
-                if len(filled):
-                    cost = bits[np.searchsorted(known, class_ngrams(data[ends[at]:ends[to]], ends[at:to + 1] - ends[at]).astype(np.int32))]
-                    mean[filled] = np.add.reduceat(cost, ends[filled] - ends[at], dtype=np.float64) / size[filled]
-                at = to
-            yield pa.RecordBatch.from_arrays([*(rows.field(c) for c in ("doc_id", "lang", "trusted", "learned")), pa.array(np.exp2(mean), from_pandas=True)],
-                                             names=["doc_id", "lang", "trusted", "learned", "perplexity"])
-
-
-def perplexities(rows: DataFrame) -> DataFrame:
-    """Per row of (doc_id, lang, trusted, learned, text), its perplexity under a model of the
-    texts marked as ``learned``."""
-    gathered = written(rows.mapInArrow(_emit_gathered, _BLOCK), "text-blocks")
-    asked = gathered.select("block", F.explode(F.arrays_zip("grams", "counts")).alias("x")).select("block", F.col("x.grams").alias("gram"), F.col("x.counts").alias("n"))
-    grams = written(asked.groupBy("gram").agg(F.sum("n").alias("n")), "ngram-counts")
-    model = probabilities(grams.where("n > 0"), grams.select("gram"))
-    answers = (asked.select("block", "gram").join(model.select("gram", (-F.log2("p")).cast("float").alias("bits")), "gram")
-               .groupBy("block").agg(F.collect_list(F.struct("gram", "bits")).alias("known")))
-    return (gathered.select("block", "rows", "texts").join(answers, "block", "left").select("rows", "texts", "known")
-            .mapInArrow(_emit_perplexity, "doc_id long, lang string, trusted boolean, learned boolean, perplexity double"))
-
-
-def score(docs: DataFrame, trusted: Column | str, quantile: float = 0.995) -> DataFrame:
+        seen[order] = written(seen[order + 1].groupBy((F.col("gram") % CLASSES**order).alias("gram")).agg(F.count("*").alias("n")), "ngram-counts")
+    entries, shorter = [], None
+    for order, counts in sorted(seen.items()):
+        once, twice, more = _discounts(counts)
+        n = F.col("n")
+        discount = F.when(n == 1, once).when(n == 2, twice).otherwise(more)
+        context = F.shiftright("gram", 8).alias("context")
+        contexts = counts.groupBy(context).agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("left"))
+        joined = counts.withColumn("context", context).join(contexts, "context")
+        if shorter is None:
+            joined = joined.withColumn("lower", F.lit(1.0 / CLASSES))
+        else:
+            joined = joined.withColumn("suffix", F.col("gram") % CLASSES**(order - 1)).join(shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("lower")), "suffix")
+        shorter = written(joined.select("gram", ((n - discount) / F.col("total") + F.col("left") * F.col("lower")).alias("p")), "ngram-probabilities")
+        near = lambda c: c.bitwiseAND(F.lit(CLASSES**3 - 1)) if order > 3 else None
+        entries += [shorter.select(*_entry(F.col("gram"), order, near(F.shiftright("gram", 8)), F.col("p"))),
+                    contexts.select(*_entry(F.col("context"), order + _LEAVING, near(F.col("context")), F.col("left")))]
+    return reduce(DataFrame.unionAll, entries)
+
+
+class Costs:
+    """Looks up the bits of many entries at once. Entries that share a slot of one table move
+    on to the next."""
+
+    def __init__(self, entries: np.ndarray, bits: np.ndarray):
+        self.tables = []
+        while len(entries):
+            factor, shift = np.uint64(_SPREAD * (2 * len(self.tables) + 1) % 2**64), np.uint64(64 - max((2 * len(entries) - 1).bit_length(), 4))
+            slots, first = np.unique((entries * factor) >> shift, return_index=True)
+            held, cost = np.zeros(1 << (64 - int(shift)), np.uint64), np.zeros(1 << (64 - int(shift)), np.float32)
+            held[slots], cost[slots] = entries[first], bits[first]
+            self.tables.append((factor, shift, held, cost))
+            entries, bits = np.delete(entries, first), np.delete(bits, first)
+
+    def add(self, wanted: np.ndarray, at: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """Adds the bits of each known entry to ``out`` at its place; returns which are unknown."""
+        left = np.arange(len(wanted))
+        for factor, shift, held, cost in self.tables:
+            slots = (wanted * factor) >> shift
+            hit = held[slots] == wanted
+            out[at[left[hit]]] += cost[slots[hit]]
+            left, wanted = left[~hit], wanted[~hit]
+        return left
+
+    def price(self, grams: np.ndarray) -> np.ndarray:
+        """Bits of the last class of every n-gram after the others."""
+        out, at = np.zeros(len(grams), np.float32), np.arange(len(grams))
+        for order in range(ORDER, 0, -1):
+            short = grams & np.uint64(CLASSES**order - 1)
+            left = self.add(short | np.uint64(order << _TAG), at, out)
+            grams, at, short = grams[left], at[left], short[left]
+            self.add((short >> np.uint64(8)) | np.uint64((order + _LEAVING) << _TAG), at, out)
+        out[at] += np.log2(CLASSES)
+        return out
+
+
+def _part(group, parts: int):
+    """The part that a group of entries falls to, for Spark columns and numpy arrays alike."""
+    return group * 40503 % 1000003 % parts
+
+
+def _emit_bits(batches: Iterator[pa.RecordBatch], model, part: int, parts: int) -> Iterator[pa.RecordBatch]:
+    costs = Costs(*model.value)
+    for block in blocks(batches):
+        data, offsets = utf8(block.column("text"))
+        bits = np.zeros(len(offsets) - 1)
+        for grams, edges in _windows(data, offsets):
+            if parts == 1:
+                price = costs.price(grams)
+            else:
+                own = np.flatnonzero(_part(((grams >> np.uint64(8)) & np.uint64(CLASSES**3 - 1)).astype(np.int64), parts) == part)
+                price = np.zeros(len(grams), np.float32)
+                price[own] = costs.price(grams[own])
+            bits += np.diff(np.append(0, np.cumsum(price, dtype=np.float64))[edges])
+        yield pa.RecordBatch.from_arrays([*map(block.column, ("doc_id", "lang", "content")), pa.array(np.diff(offsets)), pa.array(bits)],
+                                         names=["doc_id", "lang", "content", "size", "bits"])
+
+
+def perplexities(docs: DataFrame, model: DataFrame, part_entries: int = PART_ENTRIES) -> DataFrame:
+    """Per row of ``docs`` (doc_id, lang, text): doc_id, lang, content (a fingerprint of the
+    text) and the text's perplexity under ``model``, null for an empty or null text."""
+    spark = docs.sparkSession
+    rows = docs.select(F.col("doc_id").cast("long"), "lang", F.xxhash64("text").alias("content"), "text")
+    parts = max(1, -(-model.count() // part_entries))
+    priced = []
+    for part in range(parts):
+        own = model.where(F.col("group").isNull() | (_part(F.col("group"), parts) == part)).select("entry", "bits").toArrow()
+        shared = spark.sparkContext.broadcast((own.column("entry").to_numpy().view(np.uint64), own.column("bits").to_numpy()))
+        found = rows.mapInArrow(partial(_emit_bits, model=shared, part=part, parts=parts), "doc_id long, lang string, content long, size long, bits double")
+        priced.append(written(found.withColumn("first", F.lit(int(part == 0))), "text-bits"))
+        shared.unpersist()
+    # Repeated rows cost the same; they are summed together and then told apart again.
+    return (reduce(DataFrame.unionAll, priced).groupBy("doc_id", "lang", "content", "size").agg(F.sum("bits").alias("bits"), F.sum("first").cast("int").alias("copies"))
+            .withColumn("perplexity", F.when(F.col("size") > 0, F.pow(F.lit(2.0), F.col("bits") / F.col("copies") / F.col("size"))))
+            .select("doc_id", "lang", "content", "perplexity", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).drop("copy"))
+
+
+def score(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
     """Per row of ``docs`` (doc_id, text, lang): doc_id, lang, perplexity and kept.
 
-    ``trusted`` marks the rows of trusted text. The model learns from four fifths of these texts;
-    the others, which it has not seen, set the limits: a row is kept if its perplexity is at most
-    their given quantile in its language. A language without such a text takes the quantile over
-    all of them. An empty or null text has no perplexity and is not kept. Repeated rows stay."""
-    rows = docs.select(F.col("doc_id").cast("long"), "lang", F.coalesce(trusted, F.lit(False)).alias("trusted"), "text")
+    ``trusted`` lists the ids (doc_id) of trusted documents. The model learns from four fifths
+    of their texts; the others, which it has not seen, set the limits: a row is kept if its
+    perplexity is at most their given quantile in its language. A language without such a text
+    takes the quantile over all of them. An empty or null text has no perplexity and is not
+    kept. Repeated rows stay."""
     # Copies of a text fall on the same side.
-    learned = F.col("trusted") & (F.pmod(F.xxhash64("text"), F.lit(5)) > 0)
-    scored = written(perplexities(rows.withColumn("learned", learned)), "perplexities")
-    good = scored.where("trusted and not learned and perplexity is not null")
+    unseen = lambda content: F.pmod(content, F.lit(5)) == 0
+    trusted = trusted.select("doc_id")
+
+    def build() -> DataFrame:
+        texts = docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi").where(~unseen(F.xxhash64("text")))
+        return perplexities(docs, written(train(texts), "language-model"))
+
+    scored = finished(docs.sparkSession, build, "perplexities")
+    good = scored.where(unseen(F.col("content")) & F.col("perplexity").isNotNull()).join(trusted, "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10_000)
     overall = good.agg(limit.alias("overall"))
     by_language = good.groupBy("lang").agg(limit.alias("own"))
@@ -198,7 +246,4 @@ def score(docs: DataFrame, trusted: Column | str, quantile: float = 0.995) -> Da
 def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled as good, and
     whether it is low enough for the document's language."""
-    good = (read_documents(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
-            .select("doc_id", F.lit(True).alias("good")).distinct())
-    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang").join(good, "doc_id", "left")
-    return score(docs, F.col("good"))
+    return score(read_documents(spark, data_dir), read_documents(spark, data_dir, "labels").where("quality = 1 and toxic = 0"))

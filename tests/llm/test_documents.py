@@ -225,30 +225,55 @@ def test_fluency_separates_junk(spark):
     good = [(i, prose(i, 100), "xx", True) for i in range(100)]
     rest = [(200 + i, prose(200 + i, 100), "xx", None) for i in range(20)]
     junk = [(300 + i, "".join(random.Random(i).choices("qxzjw#@0~", k=300)), "zz", None) for i in range(5)] + [(400, None, "xx", None), (401, "", None, None)]
-    docs = spark.createDataFrame(good + rest + junk, "doc_id long, text string, lang string, good boolean")
-    got = {r.doc_id: r for r in fluency.score(docs, "good").collect()}
+    docs = spark.createDataFrame([*good, *rest, *junk, rest[0]], "doc_id long, text string, lang string, good boolean")
+    got = fluency.score(docs, docs.where("good")).collect()
+    assert sum(r.doc_id == 200 for r in got) == 2  # repeated rows stay
+    got = {r.doc_id: r for r in got}
     assert len(got) == 127 and sum(got[i].kept for i, *_ in good + rest) >= 115
     assert not any(got[i].kept for i, *_ in junk) and got[400].perplexity is None
 
 
-def test_fluency_probabilities_sum_to_one(spark):
-    data = np.frombuffer(" ".join(prose(i, 200) for i in range(20)).encode(), np.uint8)
-    grams, counts = np.unique(fluency.class_ngrams(data, np.array([0, len(data)])), return_counts=True)
-    seen = spark.createDataFrame([(int(g), int(n)) for g, n in zip(grams, counts)], "gram int, n long")
-    contexts = [*(int(g) // fluency.CLASSES for g in grams[::50]), 0, 12345, fluency.CLASSES ** (fluency.ORDER - 1) - 1]
-    wanted = spark.createDataFrame([(c * fluency.CLASSES + last,) for c in set(contexts) for last in range(fluency.CLASSES)], "gram int")
-    sums = collections.Counter()
-    for gram, p in fluency.probabilities(seen, wanted).collect():
-        sums[gram // fluency.CLASSES] += p
-    assert len(sums) == len(set(contexts)) and all(abs(s - 1) < 1e-9 for s in sums.values())
+def test_fluency_knows_letters_beyond_ascii(spark):
+    def text(seed, shuffled=False):  # made-up words; shuffled ones hold the same letters
+        rng = random.Random(seed)
+        words = ["".join(rng.choices(["ба", "до", "ки", "лу", "ме", "вре"], k=rng.randint(1, 4))) for _ in range(120)]
+        return " ".join("".join(rng.sample(w, len(w))) if shuffled else w for w in words)
+
+    rows = [(i, text(i), "ru") for i in range(120)] + [(200 + i, text(200 + i, shuffled=True), "ru") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.kept for r in fluency.score(docs, docs.where("doc_id < 100")).collect()}
+    assert sum(got[i] for i in range(120)) >= 115 and not any(got[200 + i] for i in range(20))
 
 
-def test_fluency_does_not_depend_on_blocks(spark):
-    rows = [(i, prose(i % 40, 1 + i), "xx", True, i % 3 == 0) for i in range(120)] + [(500, None, None, False, False), (501, "", "xx", True, True)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, trusted boolean, learned boolean")
-    one, many = ({r.doc_id: r.perplexity for r in fluency.perplexities(docs.repartition(n)).collect()} for n in (1, 7))
-    assert len(one) == 122 and one[500] is None and one[501] is None
-    assert all(one[i] == pytest.approx(many[i], rel=1e-6) for i in range(120))
+def test_fluency_probabilities_sum_to_one(spark):
+    texts = [prose(i, 200, "yy") for i in range(20)]
+    model = fluency.train(spark.createDataFrame([(t,) for t in texts], "text string")).toArrow()
+    costs = fluency.Costs(model.column("entry").to_numpy().view(np.uint64), model.column("bits").to_numpy())
+    data = np.frombuffer(texts[0].encode(), np.uint8)
+    seen = fluency.class_ngrams(data, np.array([0, len(data)]))[::50] >> np.uint64(8)
+    contexts = np.append(seen, [0, 12345, fluency.CLASSES ** (fluency.ORDER - 1) - 1]).astype(np.uint64)
+    every = (contexts[:, None] << np.uint64(8)) | np.arange(fluency.CLASSES, dtype=np.uint64)
+    assert np.exp2(-costs.price(every.ravel()).astype(float)).reshape(every.shape).sum(1) == pytest.approx(1, abs=1e-5)
+
+
+def test_fluency_does_not_depend_on_parts(spark):
+    rows = [(i, prose(i % 40, 1 + i), "xx") for i in range(120)] + [(500, None, None), (501, "", "xx"), (7, prose(7, 8), "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fluency.train(docs.where("doc_id < 60")).cache()
+    few = max(model.count() // 3, 1)
+    one, many = ([(r.doc_id, r.perplexity) for r in fluency.perplexities(docs.repartition(n), model, size).orderBy("doc_id").collect()] for n, size in ((1, 1 << 22), (7, few)))
+    assert [i for i, _ in one] == [i for i, _ in many] == sorted(i for i, *_ in rows)
+    assert all(p is None if i >= 500 else p == pytest.approx(q, rel=1e-6) for (i, p), (_, q) in zip(one, many))
+
+
+def test_fluency_windows_join_up(monkeypatch):
+    data = np.frombuffer(" ".join(prose(i, 30, "yy") for i in range(9)).encode(), np.uint8)
+    offsets = np.array([0, 0, 3, 4, 120, 500, 500, len(data)])
+    whole = fluency.class_ngrams(data, offsets)
+    monkeypatch.setattr(fluency, "BLOCK_BYTES", 17)
+    parts = list(fluency._windows(data, offsets))
+    assert (np.concatenate([grams for grams, _ in parts]) == whole).all()
+    assert (sum(np.diff(edges) for _, edges in parts) == np.diff(offsets)).all()
 
 
 def test_empty_tables(spark):
@@ -256,4 +281,4 @@ def test_empty_tables(spark):
     assert repeats.remove_repeats(empty).count() == 0
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
     assert quality_rules.rate(empty).count() == 0
-    assert fluency.score(spark.createDataFrame([], "doc_id long, text string, lang string, good boolean"), "good").count() == 0
+    assert fluency.score(*[spark.createDataFrame([], "doc_id long, text string, lang string")] * 2).count() == 0
