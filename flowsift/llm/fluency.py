@@ -33,13 +33,14 @@ GATHERED = 1 << 22
 
 # Class of every byte: a to z are 0 to 25, then capitals, digits, white space, marks that end
 # or join words, and other ASCII characters. Bytes beyond ASCII are classes of their own.
-_CLASS = np.arange(256, dtype=np.uint64)
+_CLASS = np.arange(256, dtype=np.uint8)
 _CLASS[:128] = 30
 _CLASS[97:123] = np.arange(26)
 _CLASS[65:91] = 26
 _CLASS[48:58] = 27
 _CLASS[~SOLID] = _SPACE = 28
 _CLASS[np.frombuffer(b".,;:?!'\"()-", np.uint8)] = 29
+_SPACES = np.uint64(sum(_SPACE << 8 * i for i in range(ORDER)))
 # A table entry's number holds its classes in 48 bits and above them its order; the entry for
 # leaving a context has the order of the n-grams that the context begins, plus 8.
 _TAG, _LEAVING = 48, 8
@@ -49,16 +50,16 @@ _SPREAD = 0x9E3779B97F4A7C15
 def class_ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For every byte, its class in the low 8 bits and those of the five before it above; a
     text is taken to follow white space."""
-    classes = _CLASS[data]
-    grams = classes.copy()
+    # Read backwards, eight neighbouring bytes are one number with the latest class lowest.
+    backwards = np.full(len(data) + 8, _SPACE, np.uint8)
+    backwards[:len(data)] = _CLASS[data[::-1]]
+    grams = np.ndarray(len(data), "<u8", backwards, strides=(1,))[::-1] & np.uint64(CLASSES**ORDER - 1)
     starts = offsets[:-1][offsets[1:] > offsets[:-1]]
-    for back in range(1, ORDER):
-        earlier = np.full_like(classes, _SPACE)
-        earlier[back:] = classes[:-back]
-        for step in range(back):
-            at = starts + step
-            earlier[at[at < len(data)]] = _SPACE
-        grams |= earlier << np.uint64(8 * back)
+    for step in range(ORDER - 1):
+        at = starts + step
+        at = at[at < len(data)]
+        own = np.uint64(CLASSES ** (step + 1) - 1)
+        grams[at] = (grams[at] & own) | (_SPACES & ~own)
     return grams
 
 
@@ -155,25 +156,31 @@ class Costs:
             self.tables.append((factor, shift, held, cost))
             entries, bits = np.delete(entries, first), np.delete(bits, first)
 
-    def add(self, wanted: np.ndarray, at: np.ndarray, out: np.ndarray) -> np.ndarray:
-        """Adds the bits of each known entry to ``out`` at its place; returns which are unknown."""
-        left = np.arange(len(wanted))
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bits of every entry, 0 for unknown ones, and the places of the unknown ones."""
+        out, left = np.zeros(len(wanted), np.float32), None
         for factor, shift, held, cost in self.tables:
-            slots = (wanted * factor) >> shift
+            slots = ((wanted * factor) >> shift).view(np.int64)
             hit = held[slots] == wanted
-            out[at[left[hit]]] += cost[slots[hit]]
-            left, wanted = left[~hit], wanted[~hit]
-        return left
+            if left is None:
+                out, left = cost[slots] * hit, np.flatnonzero(~hit)
+                wanted = wanted[left]
+            else:
+                out[left[hit]] = cost[slots[hit]]
+                left, wanted = left[~hit], wanted[~hit]
+        return out, np.arange(len(wanted)) if left is None else left
 
     def price(self, grams: np.ndarray) -> np.ndarray:
         """Bits of the last class of every n-gram after the others."""
-        out, at = np.zeros(len(grams), np.float32), np.arange(len(grams))
+        out, at = self.find(grams | np.uint64(ORDER << _TAG))
         for order in range(ORDER, 0, -1):
-            short = grams & np.uint64(CLASSES**order - 1)
-            left = self.add(short | np.uint64(order << _TAG), at, out)
-            grams, at, short = grams[left], at[left], short[left]
-            self.add((short >> np.uint64(8)) | np.uint64((order + _LEAVING) << _TAG), at, out)
-        out[at] += np.log2(CLASSES)
+            context = (grams[at] & np.uint64(CLASSES**order - 1)) >> np.uint64(8)
+            out[at] += self.find(context | np.uint64((order + _LEAVING) << _TAG))[0]
+            if order > 1:
+                bits, left = self.find((grams[at] & np.uint64(CLASSES ** (order - 1) - 1)) | np.uint64((order - 1) << _TAG))
+                out[at] += bits
+                at = at[left]
+        out[at] += np.float32(np.log2(CLASSES))
         return out
 
 
