@@ -16,14 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from flowsift.llm.tables import read_documents
 from flowsift.llm.text import LOWERED, blocks, utf8
 
-#: Longest-context entries kept for each language, the most frequent first. It bounds what is
-#: broadcast; a dropped entry is coded through the shorter contexts.
-MAX_ENTRIES = 200_000
 UNKNOWN = "und"
 
 
@@ -80,15 +76,16 @@ def _lengths(counts: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 class ContextTrees:
-    """Frozen code lengths of several languages. ``grams`` are the known longest-context
-    entries of any language and ``known`` their costs by language; other bytes cost an escape
-    from the two-byte context (``escape``) and then what the shorter contexts say."""
+    """Frozen code lengths of several languages. ``grams`` are the longest-context entries that
+    any language has seen; ``known`` holds, by language, which of them it has seen itself and
+    their costs. Other bytes cost an escape from the two-byte context (``escape``) and then what
+    the shorter contexts say."""
 
     def __init__(self, languages: list[str], entries: np.ndarray):
         """entries: rows of language number, trigram and count."""
         self.languages = languages
         self.grams = np.unique(entries[:, 1])
-        self.known = np.zeros((len(languages), len(self.grams)), np.float32)
+        self.known = []
         self.shorter = np.zeros((len(languages), 1 << 16), np.float32)
         self.escape = np.zeros((len(languages), 1 << 16), np.float32)
         for language in range(len(languages)):
@@ -100,9 +97,16 @@ class ContextTrees:
             total, seen = np.bincount(contexts, n, 1 << 16), np.bincount(contexts, minlength=1 << 16)
             escape = np.zeros(1 << 16)
             escape[seen > 0] = np.log2((total + seen)[seen > 0]) - np.log2(seen[seen > 0])
-            cost = escape[self.grams >> 8] + one.ravel()[self.grams & 0xFFFF]
-            cost[np.searchsorted(self.grams, grams)] = np.log2((total + seen)[contexts]) - np.log2(n)
-            self.known[language], self.shorter[language], self.escape[language] = cost, one.ravel(), escape
+            cost = np.log2((total + seen)[contexts]) - np.log2(n)
+            self.known.append((np.searchsorted(self.grams, grams).astype(np.int32), cost.astype(np.float32)))
+            self.shorter[language], self.escape[language] = one.ravel(), escape
+
+    def costs(self, language: int) -> np.ndarray:
+        """Code lengths of all ``grams`` under one language, after a 0 for other ones."""
+        out = np.append(np.float32(0), self.escape[language][self.grams >> 8] + self.shorter[language][self.grams & 0xFFFF])
+        place, cost = self.known[language]
+        out[place + 1] = cost
+        return out
 
     def index(self) -> np.ndarray:
         """By trigram, its place in ``grams`` plus one, or 0."""
@@ -121,7 +125,7 @@ class ContextTrees:
         new = np.flatnonzero(place == 0)
         contexts, pairs = grams[new] >> np.uint32(8), grams[new] & np.uint32(0xFFFF)
         for language in range(len(self.languages)):
-            cost = np.append(np.float32(0), self.known[language])[place]
+            cost = self.costs(language)[place]
             cost[new] = self.escape[language][contexts] + self.shorter[language][pairs]
             out[filled, language] = np.add.reduceat(cost, offsets[filled], dtype=np.float64)
         return out
@@ -154,15 +158,15 @@ def _emit_languages(batches: Iterator[pa.RecordBatch], trees) -> Iterator[pa.Rec
                                          names=["row", "lang_pred", "score", "bits_per_byte"])
 
 
-def train(docs: DataFrame, max_entries: int = MAX_ENTRIES) -> ContextTrees:
-    """Context trees from the texts and languages (text, lang) of all rows that have both."""
+def train(docs: DataFrame) -> ContextTrees:
+    """Context trees from the texts and languages (text, lang) of all rows that have both.
+    Every count is kept. Their number is bounded by the 2**24 trigrams of bytes that a language
+    can have, however many texts there are; real languages use a small part of them."""
     docs = docs.select("text", "lang").where("text is not null and lang is not null")
     languages = sorted(r["lang"] for r in docs.select("lang").distinct().collect())
     counts = (docs.mapInArrow(partial(_emit_counts, languages=languages), "language long, gram long, n long")
               .groupBy("language", "gram").agg(F.sum("n").alias("n")))
-    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "gram")))
-    entries = ranked.where(F.col("rank") <= max_entries).select("language", "gram", "n").toPandas().to_numpy(np.int64).reshape(-1, 3)
-    return ContextTrees(languages, entries)
+    return ContextTrees(languages, np.stack([c.to_numpy() for c in counts.toArrow().columns], 1).astype(np.int64))
 
 
 def identify(docs: DataFrame, trees: ContextTrees, text_column: str = "text") -> DataFrame:

@@ -17,17 +17,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.llm.language_id import held_out
 from flowsift.llm.tables import read_documents, written
 from flowsift.llm.text import LETTERS, LOWERED, blocks, utf8, word_hashes, word_spans
 
-#: Labelled texts that the lexicon, the label model and the classifier are fitted on.
+#: Labelled documents that the label model and the classifier are fitted on, by default. The
+#: lexicon is mined from all labelled ones.
 SAMPLE_ROWS = 20_000
 LEXICON_VOTERS = 12
-MAX_TERMS = 3_000
+#: Share of the toxic texts that must hold a term. It bounds the lexicon by the number of
+#: different terms in 10,000 texts, however many texts are labelled.
+RAREST_TERM = 1e-4
 #: Lengths in bytes of the word beginnings that count as terms, besides whole words (0).
 BEGINNINGS = (0, 4, 5)
 #: How sure the label model is of a given label when it weighs it against the voters.
@@ -48,26 +51,25 @@ def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _emit_term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         hashes, document = _terms(*utf8(block.column("text")))
-        pairs = np.unique(np.stack((hashes.ravel(), np.repeat(document, hashes.shape[1]).astype(np.uint64)), 1), axis=0)
-        toxic = block.column("toxic").to_numpy(zero_copy_only=False)[pairs[:, 1].astype(np.int64)]
-        heads = np.flatnonzero(np.append(True, pairs[1:, 0] != pairs[:-1, 0])) if len(pairs) else np.zeros(0, int)
-        if len(heads):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(pairs[heads, 0].view(np.int64)), pa.array(np.add.reduceat(toxic, heads).astype(np.int64)), pa.array(np.diff(np.append(heads, len(pairs))))],
-                names=["term", "toxic", "n"])
-
-
-def mine_lexicon(sample: DataFrame) -> np.ndarray:
-    """Terms that occur in so many more toxic than other texts that chance doesn't explain it
-    even for one of all terms, the most frequent first."""
-    counts = sample.mapInArrow(_emit_term_counts, "term long, toxic long, n long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
-    rows, toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
+        terms, term = np.unique(hashes.ravel(), return_inverse=True)
+        # Every term once per document.
+        term, document = np.divmod(np.unique(term * block.num_rows + np.repeat(document, hashes.shape[1])), block.num_rows)
+        toxic = block.column("toxic").to_numpy(zero_copy_only=False)[document]
+        if len(terms):
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(np.bincount(term, toxic).astype(np.int64)), pa.array(np.bincount(term))],
+                                             names=["term", "toxic", "n"])
+
+
+def mine_lexicon(labelled: DataFrame) -> np.ndarray:
+    """Terms that occur in so many more toxic than other texts (text, toxic 0 or 1) that chance
+    doesn't explain it even for one of all terms, the most frequent first."""
+    rows, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic or toxic == rows:
         return np.zeros(0, np.uint64)
-    rate = toxic / rows
-    surprise = F.col("toxic") * F.log(F.col("toxic") / F.col("n") / rate)  # in nats, for terms found in toxic texts mostly
-    found = (counts.where((F.col("toxic") >= 0.8 * F.col("n")) & (surprise > F.lit(12.0)))
-             .orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).toPandas())
+    counts = labelled.mapInArrow(_emit_term_counts, "term long, toxic long, n long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+    surprise = F.col("toxic") * F.log(F.col("toxic") / F.col("n") / (toxic / rows))  # in nats, for terms found in toxic texts mostly
+    found = (counts.where((F.col("toxic") >= 0.8 * F.col("n")) & (surprise > F.lit(12.0)) & (F.col("toxic") >= RAREST_TERM * toxic))
+             .orderBy(F.desc("toxic"), "term").select("term").toPandas())
     return found["term"].to_numpy(np.int64).view(np.uint64)
 
 
@@ -143,8 +145,10 @@ def _fit(inputs: np.ndarray, belief: np.ndarray, decay: float = 1.0) -> np.ndarr
     return weights
 
 
-def train(labelled: DataFrame) -> Classifier:
-    """Fits on labelled texts (text, toxic 0 or 1), at most SAMPLE_ROWS of them expected."""
+def train(labelled: DataFrame, sampled: Column | None = None) -> Classifier:
+    """Mines the lexicon from all labelled texts (text, toxic 0 or 1), then fits the label model
+    and the classifier on the rows that ``sampled`` marks (default: all). What the voters count
+    in these rows is gathered on the driver, so their number must be bounded."""
     voters = Voters(mine_lexicon(labelled))
     columns = [f"v{i}" for i in range(LEXICON_VOTERS + 2)]
 
@@ -152,7 +156,8 @@ def train(labelled: DataFrame) -> Classifier:
         for block in blocks(batches):
             yield pa.RecordBatch.from_arrays([block.column("toxic").cast(pa.int64()), *map(pa.array, voters.hits(*utf8(block.column("text"))).T)], names=["toxic", *columns])
 
-    rows = labelled.mapInArrow(emit, "toxic long, " + ", ".join(f"{c} double" for c in columns)).toPandas().sort_values(["toxic", *columns])
+    sample = labelled if sampled is None else labelled.where(sampled)
+    rows = sample.mapInArrow(emit, "toxic long, " + ", ".join(f"{c} double" for c in columns)).toPandas().sort_values(["toxic", *columns])
     hits, labels = rows[columns].to_numpy(), rows["toxic"].to_numpy()
     if not len(labels):
         return Classifier(voters, np.zeros(_inputs(np.zeros((1, len(columns)))).shape[1]))
@@ -175,12 +180,14 @@ def score(docs: DataFrame, classifier: Classifier, text_column: str = "text") ->
     return rows.mapInArrow(partial(_emit_scores, classifier=shared), f"row {rows.schema['row'].dataType.simpleString()}, score double").select("row.*", "score")
 
 
-def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
-    """Toxicity score and verdict of every document; a third is held out from training."""
+def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Toxicity score and verdict of every document; a third is held out from training. The
+    label model is fitted on at most ``sample_rows`` labelled documents, drawn by a hash."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     labels = (read_documents(spark, data_dir, "labels").where(F.col("toxic").isin(0, 1) & ~held_out(3, 1))
-              .groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS))
-    labelled = written(docs.join(F.broadcast(labels), "doc_id").select("text", "toxic"), "labelled-texts")
-    scored = score(docs, train(labelled))
+              .groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic")))
+    sample = labels.select("doc_id", F.lit(True).alias("sampled")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    labels = written(labels.join(F.broadcast(sample), "doc_id", "left"), "labelled-ids")
+    labelled = written(docs.join(labels, "doc_id").select("text", "toxic", "sampled"), "labelled-texts")
+    scored = score(docs, train(labelled, F.col("sampled")))
     return scored.select("doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -4,6 +4,7 @@ held-out accuracy. All texts are made up for the tests."""
 from __future__ import annotations
 
 import collections
+import math
 import random
 import re
 
@@ -165,6 +166,37 @@ def test_languages_held_out(spark):
     assert all((found[i].lang_pred, found[i].score) == ("und", 0) for i in (90, 91, 92))
 
 
+def test_language_code_lengths(spark):
+    texts = {"xx": [prose(i, 20) for i in range(5)], "yy": [prose(i, 30, "yy") for i in range(5)]}
+    trees = language_id.train(spark.createDataFrame([(t, lang) for lang in texts for t in texts[lang]], "text string, lang string"))
+
+    def bits(lang, text):
+        seen = [collections.Counter(), collections.Counter(), collections.Counter()]  # by length of the context
+        for t in texts[lang]:
+            b = b"\n\n" + t.lower().encode()
+            for i in range(2, len(b)):
+                for k in range(3):
+                    seen[k][b[i - k:i + 1]] += 1
+        out, b = 0.0, b"\n\n" + text.encode()
+        for i in range(2, len(b)):
+            for k in (2, 1, 0, -1):
+                if k < 0:
+                    out += 8
+                    break
+                after = {g: n for g, n in seen[k].items() if g[:-1] == b[i - k:i]}
+                total = sum(after.values()) + len(after)
+                if b[i - k:i + 1] in after:
+                    out += math.log2(total / after[b[i - k:i + 1]])
+                    break
+                out += math.log2(total / len(after)) if after else 0.0
+        return out
+
+    asked = [prose(77, 6), prose(78, 6, "yy").lower(), "qq!"]
+    data = np.frombuffer("".join(asked).encode(), np.uint8)
+    found = trees.bits(data, np.append(0, np.cumsum([len(t.encode()) for t in asked])), trees.index())
+    assert found == pytest.approx(np.array([[bits(lang, t.lower()) for lang in ("xx", "yy")] for t in asked]), rel=1e-5)
+
+
 def test_languages_without_training(spark, odd_rows):
     trees = language_id.train(spark.createDataFrame([], "text string, lang string"))
     assert {(r.lang_pred, r.score) for r in language_id.identify(table(spark, odd_rows), trees).collect()} == {("und", 0.0)}
