@@ -7,7 +7,8 @@ import random
 
 from pyspark.ml.linalg import Vectors
 
-from flowsift.plans.generalisation import leave_types_out, score_later_days
+from flowsift.operators.anomaly import alarm_threshold
+from flowsift.plans.generalisation import flag_unusual, leave_types_out, score_later_days
 from flowsift.schema import CLEAN_FEATURES
 
 
@@ -32,3 +33,31 @@ def test_later_days(spark):
     found = {(r.capture_date.day, r.category): tuple(r)[2:] for r in score_later_days(spark.createDataFrame(rows, schema), trees=9).collect()}
     # 140 of 144 usable rows lie on the first seven days; 70 % are reached on the sixth.
     assert found == {(7, "Benign"): (10, True, 1.0), (7, "DoS"): (10, True, 1.0), (8, "DoS"): (2, True, 1.0), (8, "Benign"): (1, True, 1.0), (9, "MQTT"): (1, False, 0.0)}
+
+
+def test_unusual_flows(spark):
+    rng = random.Random(5)
+
+    def benign(split):
+        x = rng.gauss(0, 1)
+        return split, "Benign", "Quiet", [x, x + rng.gauss(0, 0.05), 0.0]
+
+    rows = [benign(split) for split in ["train"] * 300 + ["val"] * 250 + ["test"] * 200]
+    # Against the usual direction, in a column that never varies, and one that looks like normal traffic.
+    odd = [(s, "DoS", "Against", [1.5, -1.5, 0.0]) for s in ("train", "val", "test")] + [("train", "Recon", "Constant", [0.0, 0.0, 1.0])]
+    hidden = [("test", "DoS", "Hidden", [0.1, 0.1, 0.0])] * 2
+    table = lambda rows: spark.createDataFrame(rows, "split string, category string, attack_type string, features array<double>")
+    found = {r.attack_type: r for r in flag_unusual(table(rows + odd + hidden)).collect()}
+    assert {t: tuple(r)[1:5] for t, r in found.items()} == {"Against": ("DoS", 3, 3, 1.0), "Constant": ("Recon", 1, 1, 1.0), "Hidden": ("DoS", 2, 0, 0.0)}
+    assert len({r.false_alarm_share for r in found.values()}) == 1 and found["Hidden"].false_alarm_share < 0.05
+    # Other attacks change nothing.
+    assert [tuple(r) for r in flag_unusual(table(rows + hidden)).collect()] == [tuple(found["Hidden"])]
+
+
+def test_alarm_threshold(spark):
+    rng = random.Random(6)
+    for n in (1, 2, 99, 100, 101, 1000):
+        scores = [float(rng.randrange(n // 2 + 1)) for _ in range(n)]
+        expected = min(s for s in scores if sum(x > s for x in scores) <= 0.01 * n)
+        assert alarm_threshold(spark.createDataFrame([(s,) for s in scores], "score double")) == expected
+    assert alarm_threshold(spark.createDataFrame([], "score double")) is None
