@@ -173,11 +173,11 @@ def test_language_code_lengths(spark):
     def bits(lang, text):
         seen = [collections.Counter(), collections.Counter(), collections.Counter()]  # by length of the context
         for t in texts[lang]:
-            b = b"\n\n" + t.lower().encode()
+            b = b"\n\n" + t.encode().lower()  # capitals beyond ASCII stay
             for i in range(2, len(b)):
                 for k in range(3):
                     seen[k][b[i - k:i + 1]] += 1
-        out, b = 0.0, b"\n\n" + text.encode()
+        out, b = 0.0, b"\n\n" + text.encode().lower()
         for i in range(2, len(b)):
             for k in (2, 1, 0, -1):
                 if k < 0:
@@ -191,10 +191,10 @@ def test_language_code_lengths(spark):
                 out += math.log2(total / len(after)) if after else 0.0
         return out
 
-    asked = [prose(77, 6), prose(78, 6, "yy").lower(), "qq!"]
+    asked = [prose(77, 6), prose(78, 6, "yy"), "qq!"]
     data = np.frombuffer("".join(asked).encode(), np.uint8)
     found = trees.bits(data, np.append(0, np.cumsum([len(t.encode()) for t in asked])), trees.index())
-    assert found == pytest.approx(np.array([[bits(lang, t.lower()) for lang in ("xx", "yy")] for t in asked]), rel=1e-5)
+    assert found == pytest.approx(np.array([[bits(lang, t) for lang in ("xx", "yy")] for t in asked]), rel=1e-5)
 
 
 def test_languages_without_training(spark, odd_rows):
