@@ -113,19 +113,30 @@ def model_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def test_pieces_are_those_of_the_library(spark, model_file, monkeypatch):
-    monkeypatch.setattr(sentence_pieces, "CHUNK_CHARACTERS", 40)
+def test_pieces_are_those_of_the_library(spark, model_file):
     texts = ["", "the information about international development", "the quick brown fox " * 12, "x" * 200, "aab" * 70, "  " * 60 + "é\n\n☃☃ end",
              "a b " * 40, "two  spaces   three " * 9, "government\nwithout\n space " * 8, " " * 41, " ".join(TEXTS[9].split()[:300])]
+    # Long runs without spaces, made up for the test: such runs are cut anywhere.
+    draw = random.Random(5)
+    texts += ["".join(draw.choices(letters, k=700)) for letters in ("a", "ab", "the", "ACGT", "=-", "01", "aeé☃", "abcdefghijklmnopqrstuvwxyzABCDEFG0123+/")]
     library = SentencePieceProcessor(model_file=model_file)
-    got = sentence_pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model_file).collect()
+    got = sentence_pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model_file, chunk_characters=40).collect()
     assert {r.doc_id: r.ids for r in got} == dict(enumerate(library.encode(texts)))
 
 
-def test_pieces_restore_every_text(spark, model_file, monkeypatch):
-    monkeypatch.setattr(sentence_pieces, "CHUNK_CHARACTERS", 2_000)
+def test_neighbours_that_fit_make_up_the_merged_text(model_file):
+    with open(model_file, "rb") as file:
+        pieces = sentence_pieces.Pieces(file.read())
+    draw = random.Random(1)
+    for letters in ("a", "the", "ing ", "  a", ".,", "天地人的一é", "aeé▁ ", "\nab "):
+        for _ in range(25):
+            text = "".join(draw.choices(letters, k=draw.randint(1, 120)))
+            assert pieces.trace(text, 0, len(text), 0, 0) == pieces.encode_inner([text])[0], text
+
+
+def test_pieces_restore_every_text(spark, model_file):
     rows = [*enumerate(TEXTS), (3, TEXTS[9]), (4, TEXTS[9])]
-    encoded = sentence_pieces.encode(spark.createDataFrame(rows, "ids long, text string").withColumnRenamed("ids", "doc_id"), model_file)
+    encoded = sentence_pieces.encode(spark.createDataFrame(rows, "ids long, text string").withColumnRenamed("ids", "doc_id"), model_file, chunk_characters=2_000)
     got = sentence_pieces.decode(encoded, model_file).collect()
     assert sorted((r.doc_id, r.decoded) for r in got) == sorted((i, t or "") for i, t in rows)
 
