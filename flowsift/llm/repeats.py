@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.llm.tables import finished, read_documents, row_key, written
+from flowsift.llm.tables import finished, read_documents, row_key, spread_join, written
 from flowsift.llm.text import blocks, mixed, prefix_sums, span_hashes, utf8, word_hashes, word_spans
 
 #: Rounds that name pairs, after the one that names runs. Symbols then hold about 5 words.
@@ -192,12 +192,14 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """For rows (id, key, text): by key, the word spans covered by a window that also starts in
     a row with a smaller id."""
     segments = texts.mapInArrow(partial(_emit_segments, window=window), "name long, content long, id long, key long, first long, n long")
-    shared = (segments.groupBy("name").agg(F.min("id").alias("a"), F.max("id").alias("b"),
-                                           (F.min("content") < F.max("content")).alias("varied"))
-              .where("a < b").select("name", "varied"))
-    candidates = written(segments.join(shared, "name"), "shared-segments")
-    earliest = candidates.groupBy("name", "content").agg(F.min("id").alias("earliest"))
-    judged = candidates.join(earliest, ["name", "content"])
+    shared = written(segments.groupBy("name").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"),
+                                                  (F.min("content") < F.max("content")).alias("varied"))
+                     .where("a < b").select("name", "varied", "n"), "shared-names")
+    total = shared.agg(F.sum("n")).first()[0] or 0
+    # The number of windows is called n in segments too.
+    candidates = written(spread_join(segments.withColumnRenamed("n", "windows"), shared, ["name"], total), "shared-segments")
+    earliest = candidates.groupBy("name", "content").agg(F.min("id").alias("earliest"), F.count("*").alias("n"))
+    judged = spread_join(candidates, earliest, ["name", "content"], total).withColumnRenamed("windows", "n")
     whole = judged.where("id > earliest").select("key", "first", (F.col("n") + window - 1).alias("n"))
     open_segments = (judged.where("id = earliest and varied").groupBy("key")
                      .agg(F.collect_list(F.struct("first", "n")).alias("segments")))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from flowsift.session import work_dir
 
+#: Parts over which spread_join() deals the rows of a very common key.
+COMMON_PARTS = 64
 #: Folders written since the innermost finished() began.
 _made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
@@ -43,6 +45,19 @@ def finished(spark: SparkSession, build: Callable[[], DataFrame], purpose: str)
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def spread_join(rows: DataFrame, facts: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """Joins ``rows`` with ``facts``, which hold each key once and, as n, how many of all
+    ``total`` rows have it. A key with over a thousandth of the rows is dealt over many parts, so
+    that no task gets all of its rows. There are fewer than 1,000 such keys, which bounds what is
+    broadcast."""
+    common = F.col("n") > F.lit(total / 1000)
+    marks = F.broadcast(facts.where(common).select(*keys, F.lit(True).alias("common")))
+    dealt = (rows.join(marks, keys, "left")
+             .withColumn("part", F.when(F.col("common"), F.pmod(F.xxhash64(*rows.columns), F.lit(COMMON_PARTS))).otherwise(F.lit(0)).cast("int")).drop("common"))
+    copies = facts.withColumn("part", F.explode(F.when(common, F.sequence(F.lit(0), F.lit(COMMON_PARTS - 1))).otherwise(F.array(F.lit(0)))))
+    return dealt.join(copies.drop("n"), [*keys, "part"]).drop("part")
+
+
 def read_documents(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from flowsift.llm import fluency, language_id, near_duplicates, quality_rules, repeats, toxicity
+from flowsift.llm import fluency, language_id, near_duplicates, quality_rules, repeats, tables, toxicity
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, kept_text string, score double, n_words string"
@@ -314,3 +314,11 @@ def test_empty_tables(spark):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
     assert quality_rules.rate(empty).count() == 0
     assert fluency.score(*[spark.createDataFrame([], "doc_id long, text string, lang string")] * 2).count() == 0
+
+
+def test_rows_of_a_common_key_are_spread_and_kept(spark):
+    rows = spark.createDataFrame([(0 if i % 3 else i, i) for i in range(9_000)], "key long, value long")
+    facts = rows.groupBy("key").agg(F.min("value").alias("least"), F.count("*").alias("n"))
+    joined = tables.spread_join(rows, facts, ["key"], 9_000)
+    assert joined.columns == ["key", "value", "least"]
+    assert sorted(map(tuple, joined.collect())) == sorted((0 if i % 3 else i, i, 0 if i % 3 else i) for i in range(9_000))
