@@ -62,7 +62,7 @@ class Pieces:
         self.before_line = len(vocabulary.encode("\n"))
         self.longest = max(map(len, self.known))
         self.joined = {piece[i:i + 2] for piece in self.known for i in range(len(piece) - 1)}
-        self.fits = lru_cache(1_000_000)(self._fits)
+        self.fits = lru_cache(100_000)(self._fits)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Piece ids of texts, each of which is taken to start with a space."""
