@@ -37,9 +37,8 @@ def clean_flow_features(flows: DataFrame, features: Sequence[str] = CLEAN_FEATUR
     cols = [F.col(c) for c in keep if c in flows.columns]
     cols.append(round_half_even(PROTOCOL_FEATURE).alias("protocol_code"))
     for f in features:
-        x = clip_lower(f, 0.0) if f == CLIPPED_FEATURE else F.col(f)
-        cols.append(x.cast("float").alias(f))
-    return flows.select(*cols)
+        cols.append(clip_lower(f, 0.0).alias(f) if f == CLIPPED_FEATURE else F.col(f))
+    return downcast_features(flows.select(*cols), features)
 
 
 def protocol_vocabulary(df: DataFrame, code_col: str = "protocol_code") -> list[int]:

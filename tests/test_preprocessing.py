@@ -3,6 +3,7 @@ repeatability as properties; the worked examples of each rule."""
 
 from __future__ import annotations
 
+import struct
 from collections import Counter
 
 import pytest
@@ -148,3 +149,11 @@ def test_sizes_and_weights_match_sql(spark, folder):
     directory = data_dir(folder)
     assert_same_rows(pp.class_weights(spark, directory), pp.CLASS_WEIGHTS_SQL, directory)
     assert_same_rows(pp.split_sizes(spark, directory), pp.SPLIT_SIZES_SQL, directory)
+
+
+def test_drop_and_downcast_features(spark):
+    df = spark.createDataFrame([(1, 0.1, None, "a")], "line_no long, rate double, iat double, name string")
+    assert feat.drop_features(df, ["iat", "absent"]).columns == ["line_no", "rate", "name"]
+    cast = feat.downcast_features(df, ["iat", "rate"])
+    assert cast.dtypes == [("line_no", "bigint"), ("rate", "float"), ("iat", "float"), ("name", "string")]
+    assert tuple(cast.first()) == (1, struct.unpack("f", struct.pack("f", 0.1))[0], None, "a")
