@@ -27,7 +27,7 @@ def label_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_deliveries(spark: SparkSession, manifests_dir: str, lines_path: str, table_dir: str,
-                      files_per_trigger: int = 10) -> DataFrame:
+                      files_per_trigger: int | None = None) -> DataFrame:
     """Processes every landed manifest not yet committed (resuming from the checkpoint under
     ``table_dir``) and returns the labelled flow table."""
     sink = PathReplacingSink(table_dir, lines_path, label_lines)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from flowsift.operators import profile
 from flowsift.schema import FEATURES
-from flowsift.streaming import category_counts, class_statistics
+from flowsift.streaming import category_counts, class_statistics, ingest
+from flowsift.streaming.deliveries import DELIVERY_SCHEMA
 
 
 def _rows(n_files=3):
@@ -54,3 +55,28 @@ def test_capture_day_and_lateness(spark):
     assert [tuple(r) for r in out] == [
         (datetime.date(2026, 3, 5), True), (datetime.date(2026, 3, 5), False), (None, False)
     ]
+
+
+def _landed(spark, folder, n):
+    # Made-up deliveries, one manifest file each: two of every path, the later one with fewer lines.
+    landed = [(i, f"landing/2026/03/05/run-{i // 2}/Benign_train.pcap.csv", datetime.datetime(2026, 3, 6, 0, i), 1, 1, "", "") for i in range(n)]
+    spark.createDataFrame(landed, DELIVERY_SCHEMA).repartition(n, "file_id").write.option("maxRecordsPerFile", 1).parquet(f"{folder}/manifests")
+    lines = [(i, line, "Benign_train.pcap.csv", *[float(line)] * len(FEATURES)) for i in range(n) for line in range(4 - i % 2)]
+    schema = "file_id long, line_no long, source_file string, " + ", ".join(f"{f} double" for f in FEATURES)
+    spark.createDataFrame(lines, schema).write.partitionBy("file_id").parquet(f"{folder}/lines")
+    return f"{folder}/manifests", f"{folder}/lines", f"{folder}/table"
+
+
+def test_all_landed_deliveries_take_one_micro_batch(spark, tmp_path):
+    manifests, lines, table = _landed(spark, str(tmp_path), 24)
+    got = ingest.ingest_deliveries(spark, manifests, lines, table).groupBy("file_id").count().collect()
+    assert {r["file_id"]: r["count"] for r in got} == {i: 3 for i in range(1, 24, 2)}
+    assert len(list(tmp_path.glob("table/deliveries/batch_id=*"))) == 1
+    assert all(len(list(path.glob("*.parquet"))) == 1 for path in tmp_path.glob("table/data/path=*"))
+
+
+def test_limited_micro_batches_give_the_same_lines(spark, tmp_path):
+    manifests, lines, table = _landed(spark, str(tmp_path), 8)
+    got = ingest.ingest_deliveries(spark, manifests, lines, table, files_per_trigger=3).groupBy("file_id").count().collect()
+    assert {r["file_id"]: r["count"] for r in got} == {i: 3 for i in range(1, 8, 2)}
+    assert len(list(tmp_path.glob("table/deliveries/batch_id=*"))) == 3
