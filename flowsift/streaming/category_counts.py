@@ -44,7 +44,8 @@ class CountLogSink:
         self.lines_path = lines_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        lines = lines_of(batch.dropDuplicates(["file_id"]), self.lines_path)
+        first = batch.groupBy("file_id").agg(F.min(F.struct("landed_at", "path")).alias("first"))
+        lines = lines_of(first.select("file_id", "first.*"), self.lines_path)
         if lines is None:
             return
         (partial_counts(lines).withColumn("batch_id", F.lit(batch_id))
@@ -67,7 +68,7 @@ def current_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def count_deliveries(spark: SparkSession, manifests_dir: str, lines_path: str, table_dir: str,
-                     files_per_trigger: int = 10) -> DataFrame:
+                     files_per_trigger: int | None = None) -> DataFrame:
     """Processes every landed manifest not yet committed and returns the updated counts."""
     run_available(delivery_stream(spark, manifests_dir, files_per_trigger), CountLogSink(table_dir, lines_path),
                   os.path.join(table_dir, "_checkpoint"))
