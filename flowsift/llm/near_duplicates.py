@@ -12,16 +12,16 @@ are near duplicates whatever their weighted one is.
 
 Exact copies are merged first. In each band, one leader is compared with all other documents,
 and a band whose documents are not connected by then gets a next leader. After two leaders most
-bands are connected or used up. A small band that remains is compared whole. A large one splits
-into smaller ones by further samples, deeper the larger it is and in several ways, so that two
-near copies stay together in one of them; these get leaders again, and so on. The work grows with
-the number of documents, however many of them share a band.
+bands are connected or used up. A small band that remains is compared whole. Large ones that share
+documents are merged into clumps, and a clump is dealt into blocks: every two blocks are compared
+whole, in a task of their own, so no pair that shares a band is left out. Memory is bounded by two
+blocks; the comparisons grow with the square of a clump that its leaders don't connect.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +36,12 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SAMPLES = 60
 BANDS, BAND_SAMPLES = 36, 5  # each sample is in three bands; misses 1 in 5,000 pairs of similarity 0.8
-#: Leaders of a band before it is compared whole or split.
+#: Leaders of a band before what remains is compared whole.
 LEADERS = 2
-#: What a band may hold to be compared whole; two texts always may.
+#: What a band may hold to be compared by itself; two texts always may.
 WHOLE_TEXTS, WHOLE_CHARACTERS = 32, 1 << 22
-#: Ways to split a large band: steps through the samples, none of which divides their number.
-STRIDES = (7, 11, 13)
+#: Texts of one block of a clump; a block of long texts has fewer.
+BLOCK_TEXTS = 256
 #: Shingles share this many counters of how many documents hold them. A counter's share of all
 #: documents doesn't depend on the size of the corpus, so rarity means the same at any size.
 COUNTERS = 1 << 18
@@ -117,7 +117,7 @@ def samples(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> np.nda
 def _emit_bands(batches: Iterator[pa.RecordBatch], rarity) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         text, hashes, n = shingle_sets(*utf8(block.column("text")))
-        bands, drawn = np.zeros((0, BANDS), np.uint64), np.zeros((0, SAMPLES), np.uint32)
+        bands = np.zeros((0, BANDS), np.uint64)
         if len(text):
             drawn = samples(text, hashes, n * rarity.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)])
             dealt = drawn.astype(np.uint64)[:, _DEALT]
@@ -126,9 +126,8 @@ def _emit_bands(batches: Iterator[pa.RecordBatch], rarity) -> Iterator[pa.Record
                 bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + dealt[:, :, i])
         sizes = np.zeros(block.num_rows, np.int64)
         sizes[np.unique(text)] = 1
-        per_text = lambda values, n: pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes * n)), pa.int32()), pa.array(values.ravel()))
-        yield pa.RecordBatch.from_arrays([block.column("node"), pc.utf8_length(block.column("text")).cast(pa.int64()), per_text(bands.view(np.int64), BANDS), per_text(drawn.view(np.int32), SAMPLES)],
-                                         names=["node", "size", "bands", "samples"])
+        per_text = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes * BANDS)), pa.int32()), pa.array(bands.view(np.int64).ravel()))
+        yield pa.RecordBatch.from_arrays([block.column("node"), pc.utf8_length(block.column("text")).cast(pa.int64()), per_text], names=["node", "size", "bands"])
 
 
 def similarities(left: pa.Array, right: pa.Array, rarity: np.ndarray) -> np.ndarray:
@@ -191,36 +190,36 @@ def first_connected(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
     return reached.argmax(axis=1)
 
 
+def _linked(label: pa.Array, text: pa.Array, rarity: np.ndarray, threshold: float) -> list[pa.Array]:
+    """One link for every text that another one connects with, not one per pair."""
+    first = first_connected(*similar_within(text, rarity, threshold), len(text))
+    linked = np.flatnonzero(first != np.arange(len(first)))
+    return [label.take(pa.array(linked)), label.take(pa.array(first[linked]))]
+
+
 def _emit_linked(batches: Iterator[pa.RecordBatch], rarity, threshold: float) -> Iterator[pa.RecordBatch]:
-    """One link for every text that another text of its band connects with, not one per pair."""
     for batch in batches:
         for members in batch.column("members"):
-            label, text = members.values.field("label"), members.values.field("text")
-            first = first_connected(*similar_within(text, rarity.value, threshold), len(text))
-            linked = np.flatnonzero(first != np.arange(len(first)))
-            yield pa.RecordBatch.from_arrays([label.take(pa.array(linked)), label.take(pa.array(first[linked]))], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays(_linked(members.values.field("label"), members.values.field("text"), rarity.value, threshold), names=["a", "b"])
+
+
+def _linked_blocks(rarity, threshold: float) -> Callable[[pa.Table], pa.Table]:
+    def linked(members: pa.Table) -> pa.Table:
+        label, text = (pa.concat_arrays(members.column(name).chunks) for name in ("label", "text"))
+        return pa.Table.from_arrays(_linked(label, text, rarity.value, threshold), names=["a", "b"])
+
+    return linked
 
 
 def open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members (band, stride, used, node, size) of the bands that hold more than one label, with
-    their label, the band's leader and its label, its number of texts and their total size."""
+    """Members (band, node, size) of the bands that hold more than one label, with their label,
+    the band's leader and its label, its number of texts and their total size."""
     labelled = members.join(labels, "node")
     bands = labelled.groupBy("band").agg(F.min(F.struct("node", "label")).alias("first"), F.min("label").alias("least"), F.max("label").alias("most"),
                                          F.count("*").alias("texts"), F.sum("size").alias("characters"))
     return labelled.join(bands.where("least < most").select("band", F.col("first.node").alias("leader"), F.col("first.label").alias("leader_label"), "texts", "characters"), "band")
 
 
-def split_bands(members: DataFrame, drawn: DataFrame) -> DataFrame:
-    """Splits bands by samples not used yet: two texts stay together if these agree as well. The
-    more texts a band has (texts), the more samples it takes. A band splits in several ways at
-    first (stride 0), and each part in its own way from then on."""
-    more = F.least(F.ceil(1.5 * F.log2(F.col("texts") / WHOLE_TEXTS)) + 1, SAMPLES - F.col("used")).cast("int")
-    ways = F.when(F.col("stride") == 0, F.array(*map(F.lit, STRIDES))).otherwise(F.array("stride"))
-    dealt = members.select("band", "used", "node", "size", F.greatest(more, F.lit(0)).alias("more"), F.explode(ways).alias("stride")).join(drawn.select("node", "samples"), "node")
-    further = F.when(F.col("more") > 0, F.transform(F.sequence("used", F.col("used") + F.col("more") - 1), lambda i: F.get("samples", i * F.col("stride") % SAMPLES)))
-    return dealt.select(F.xxhash64("band", "stride", further).alias("band"), "stride", (F.col("used") + F.col("more")).alias("used"), "node", "size")
-
-
 def connect(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Merges the labels (node, label) that links (a, b) connect into the smallest of each.
     Every step moves all linked labels to their smallest neighbour and shrinks the links."""
@@ -234,6 +233,25 @@ def connect(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels
 
 
+def paired_blocks(members: DataFrame) -> DataFrame:
+    """Deals the texts of large bands (node, leader, size) so that any two texts of a band meet:
+    (band, node), where each band is two blocks of a clump, or all of a clump of one block."""
+    nodes = members.select("node", "size").distinct()
+    clumps = written(connect(nodes.select("node", F.col("node").alias("label")), members.select(F.col("node").alias("a"), F.col("leader").alias("b"))).join(nodes, "node"), "clumps")
+    needed = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / WHOLE_CHARACTERS)).cast("int")
+    dealt = clumps.join(clumps.groupBy("label").agg(needed.alias("blocks")), "label").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    others = F.when(F.col("blocks") == 1, F.array("block")).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
+    met = dealt.select("label", "node", "block", F.explode(others).alias("other"))
+    return met.select(F.xxhash64("label", F.least("block", "other"), F.greatest("block", "other")).alias("band"), "node")
+
+
+def still_open(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members (band, node) with their labels, of the bands that hold more than one."""
+    labelled = members.join(labels, "node")
+    bands = labelled.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    return labelled.join(bands.select("band"), "band")
+
+
 def document_key() -> Column:
     """Tells apart all documents (doc_id, text) but those equal in both; ids can be null or repeated."""
     return F.md5(F.concat_ws(" ", F.col("doc_id").cast("long"), F.md5(F.coalesce("text", F.lit("")))))
@@ -256,39 +274,30 @@ def _classes(docs: DataFrame, threshold: float) -> DataFrame:
     # Equal texts share a node; any of them will do.
     distinct = written(texts.select("node", "text").dropDuplicates(["node"]), "distinct-texts")
     rarity = spark.sparkContext.broadcast(rarities(distinct))
-    drawn = written(distinct.mapInArrow(partial(_emit_bands, rarity=rarity), "node string, size long, bands array<long>, samples array<int>"), "weighted-samples")
+    drawn = written(distinct.mapInArrow(partial(_emit_bands, rarity=rarity), "node string, size long, bands array<long>"), "sampled-bands")
     members = drawn.select("node", "size", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = written(members.join(shared, "band").select("band", F.lit(0).alias("stride"), F.lit(0).alias("used"), "node", "size"), "band-members")
+    members = written(members.join(shared, "band").select("band", "node", "size"), "band-members")
     candidates = members.select("node").distinct()
     labels = written(candidates.select("node", F.col("node").alias("label")), "labels")
     bodies = written(distinct.join(candidates, "node", "left_semi"), "candidate-texts")
     leader_texts = bodies.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
-    small = (F.col("texts") == 2) | ((F.col("texts") <= WHOLE_TEXTS) & (F.col("characters") <= WHOLE_CHARACTERS))
-    whole, leaders = [], 0
-    while True:
+    # Comparing takes far longer than reading, so small partitions must not be merged by size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for _ in range(LEADERS):
         rest = written(open_members(members, labels), "open-members")
-        if leaders >= LEADERS:
-            whole.append(rest.where(small).select("band", "node"))
-            rest = rest.where(~small)
-            if rest.isEmpty():
-                break
-        pairs = rest.where("label <> leader_label").select("node", "leader", F.col("label").alias("a"), F.col("leader_label").alias("b")).distinct()
+        pairs = rest.where("label <> leader_label").select("node", "leader", F.col("label").alias("a"), F.col("leader_label").alias("b")).distinct().repartition(tasks, "node")
         similar = (pairs.join(bodies, "node").join(leader_texts, "leader").select("a", "b", "text", "leader_text")
                    .mapInArrow(partial(_emit_similar, rarity=rarity, threshold=threshold), "a string, b string"))
         labels = connect(labels, similar)
-        leaders += 1
-        members = rest.where("node <> leader")
-        if leaders >= LEADERS:
-            members = split_bands(members, drawn)
-        members = members.select("band", "stride", "used", "node", "size")
-    remaining = reduce(DataFrame.unionByName, whole).join(labels, "node")
-    still_open = remaining.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("band")
-    # Comparing takes far longer than reading, so small partitions must not be merged by size.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    gathered = (remaining.join(still_open, "band").join(bodies, "node").repartition(tasks, "band")
+        members = rest.where("node <> leader").select("band", "node", "size")
+    rest = written(open_members(members, labels), "open-members")
+    small = (F.col("texts") == 2) | ((F.col("texts") <= WHOLE_TEXTS) & (F.col("characters") <= WHOLE_CHARACTERS))
+    gathered = (still_open(rest.where(small).select("band", "node"), labels).join(bodies, "node").repartition(tasks, "band")
                 .groupBy("band").agg(F.collect_list(F.struct("label", "text")).alias("members")).select("members"))
     labels = connect(labels, gathered.mapInArrow(partial(_emit_linked, rarity=rarity, threshold=threshold), "a string, b string"))
+    blocks = still_open(paired_blocks(rest.where(~small)), labels).join(bodies, "node").select("band", "label", "text").repartition(tasks, "band")
+    labels = connect(labels, blocks.groupBy("band").applyInArrow(_linked_blocks(rarity, threshold), "a string, b string"))
     classes = texts.select("id", "node", "key").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     first = F.min(F.struct(F.col("id").isNull(), "id", "key"))["key"]
     sizes = classes.groupBy("label").agg(F.min("id").alias("class_id"), F.count("*").alias("n_copies"), first.alias("first"))

@@ -249,7 +249,7 @@ def test_near_copies_inside_a_large_group_of_unlike_texts(spark):
     rows = [(i, " ".join(v)) for i, v in enumerate(firsts)] + [(1000 + i, " ".join([*v[:-2], "changed", "end"])) for i, v in enumerate(firsts)]
     rows += [(5000 + i, prose(5000 + i, 100)) for i in range(600)]
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(spark, rows)).collect()}
-    assert sum(got[i] == got[1000 + i] for i in range(150)) >= 145
+    assert sum(got[i] == got[1000 + i] for i in range(150)) == 150
     assert all(got[i] == i for i, _ in rows[300:])
 
 
