@@ -4,6 +4,7 @@ held-out accuracy. All texts are made up for the tests."""
 from __future__ import annotations
 
 import collections
+import itertools
 import math
 import random
 import re
@@ -253,6 +254,19 @@ def test_near_copies_inside_a_large_group_of_unlike_texts(spark):
     assert all(got[i] == i for i, _ in rows[300:])
 
 
+def test_any_two_texts_of_a_large_band_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 20)
+    bands = {1: range(70), 2: range(60, 130), 3: range(200, 240)}  # the first two share texts
+    rows = [(str(min(nodes)), str(i), 10) for nodes in bands.values() for i in nodes]
+    met = near_duplicates.paired_blocks(spark.createDataFrame(rows, "leader string, node string, size long")).collect()
+    groups = collections.defaultdict(set)
+    for r in met:
+        groups[r.band].add(int(r.node))
+    together = {pair for group in groups.values() for pair in itertools.combinations(sorted(group), 2)}
+    assert all(pair in together for nodes in bands.values() for pair in itertools.combinations(nodes, 2))
+    assert max(map(len, groups.values())) < 80
+
+
 def test_fluency_separates_junk(spark):
     good = [(i, prose(i, 100), "xx", True) for i in range(100)]
     rest = [(200 + i, prose(200 + i, 100), "xx", None) for i in range(20)]
