@@ -18,7 +18,7 @@ def rows(spark):
     return spark.createDataFrame(made_up, "features array<double>, label double, weight double").repartition(3).select("label", "weight", array_to_vector("features").alias("vector"))
 
 
-@pytest.mark.parametrize("node_rows", [100, 1 << 18])
+@pytest.mark.parametrize("node_rows", [100, 1 << 19])
 def test_every_drawn_row_reaches_a_leaf(spark, rows, monkeypatch, node_rows):
     """Also where nodes hold too many rows for one task and are split by histograms."""
     monkeypatch.setattr(forest, "NODE_ROWS", node_rows)
