@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from flowsift.operators import sampling
-from flowsift.operators.quantiles import exact_percentiles
+from flowsift.operators.quantiles import column_percentiles, exact_percentiles
 
 classes = st.dictionaries(st.sampled_from(["a", "b", "c", "d", "e", "f"]), st.integers(1, 500), min_size=1)
 
@@ -55,6 +55,25 @@ def test_percentile_with_infinity(spark):
     assert (r["q0"], r["q1"], r["q2"]) == (2.5, float("inf"), float("inf"))
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_column_percentiles_match_numpy(spark, kind):
+    rng = np.random.default_rng(5)
+    near_equal = np.float32(1) + rng.integers(0, 50, 500) * np.float32(2**-23)
+    columns = {"a": rng.normal(size=500).astype(np.float32), "b": near_equal, "c": rng.choice([-2.0, -0.0, 0.0, 1e30], 500), "d": np.full(500, 7.0)}
+    rows = [tuple(float(v) for v in row) + (None,) for row in zip(*columns.values())] + [(None,) * 5]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} {kind}" for c in "abcde")).repartition(3)
+    qs = (0.0, 0.01, 0.25, 0.5, 0.95, 1.0)
+    found = column_percentiles(df, list("abcde"), qs)
+    assert found.pop("e") is None
+    for c, values in columns.items():
+        assert found[c] == pytest.approx(np.quantile(values.astype(np.float32 if kind == "float" else float).astype(float), qs).tolist(), rel=1e-12)
+
+
+def test_column_percentile_with_infinity(spark):
+    df = spark.createDataFrame([(v,) for v in (1.0, 2.0, 3.0, float("inf"))], "x double")
+    assert column_percentiles(df, ["x"], (0.5, 0.9, 1.0)) == {"x": [2.5, float("inf"), float("inf")]}
+
+
 @settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.dictionaries(st.sampled_from(["Benign", "DDoS", "Recon"]), st.integers(2, 300), min_size=1))
 def test_split_sizes_exact(spark, counts):
