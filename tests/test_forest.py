@@ -54,6 +54,20 @@ def test_work_does_not_grow_with_the_nodes(spark, rows):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_rows_reach_their_nodes():
+    rng = np.random.default_rng(3)
+    x, splits = rng.integers(0, 9, (500, 4)).astype(np.uint8), {}
+    for node in (1, 2, 3, 5, 6, 10, 21):  # a deep and a shallow side
+        splits[node] = (int(rng.integers(0, 4)), int(rng.integers(2, 6)))
+    expected = []
+    for row in x:
+        node = 1
+        while node in splits:
+            node = 2 * node + int(row[splits[node][0]] > splits[node][1])
+        expected.append(node)
+    assert forest.reached(x, splits).tolist() == expected and set(forest.reached(x, {})) == {1}
+
+
 def test_cut_points_reach_into_long_tails():
     values = np.append(np.zeros(10_000), np.arange(1, 1001))
     cuts = forest.cut_points(values, 32)
