@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowsift.operators import profile
 from flowsift.schema import FEATURES
-from flowsift.streaming import category_counts, class_statistics, ingest
+from flowsift.streaming import category_counts, class_statistics, ingest, scoring
 from flowsift.streaming.deliveries import DELIVERY_SCHEMA
 
 
@@ -80,3 +80,12 @@ def test_limited_micro_batches_give_the_same_lines(spark, tmp_path):
     got = ingest.ingest_deliveries(spark, manifests, lines, table, files_per_trigger=3).groupBy("file_id").count().collect()
     assert {r["file_id"]: r["count"] for r in got} == {i: 3 for i in range(1, 8, 2)}
     assert len(list(tmp_path.glob("table/deliveries/batch_id=*"))) == 3
+
+
+def test_scoring_runs_in_methods_that_the_jvm_compiles(spark, monkeypatch, tmp_path):
+    limit, during = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(limit)
+    monkeypatch.setattr(scoring, "run_available", lambda *_: during.append(int(spark.conf.get(limit))))
+    monkeypatch.setattr(scoring, "read_current", lambda *_: spark.createDataFrame([], "file_id long, line_no long, source_file string, predicted string"))
+    scoring.score_deliveries(spark, str(tmp_path), "", str(tmp_path), None, None, [], [])
+    assert during == [8000] and spark.conf.get(limit) == before
