@@ -7,6 +7,7 @@ import random
 
 from pyspark.ml.linalg import Vectors
 
+from flowsift.operators import models
 from flowsift.operators.anomaly import alarm_threshold
 from flowsift.plans.generalisation import flag_unusual, leave_types_out, score_later_days
 from flowsift.schema import CLEAN_FEATURES
@@ -35,6 +36,15 @@ def test_later_days(spark):
     assert found == {(7, "Benign"): (10, True, 1.0), (7, "DoS"): (10, True, 1.0), (8, "DoS"): (2, True, 1.0), (8, "Benign"): (1, True, 1.0), (9, "MQTT"): (1, False, 0.0)}
 
 
+def test_later_days_are_learned_in_methods_that_the_jvm_compiles(spark, monkeypatch):
+    limits = []
+    monkeypatch.setattr(models, "fit_random_forest", lambda *a, fit=models.fit_random_forest, **k: limits.append(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) or fit(*a, **k))
+    schema = "capture_date date, category string, protocol_code long, " + ", ".join(f"`{f}` float" for f in CLEAN_FEATURES)
+    rows = [(datetime.date(2026, 3, 1 + i // 8), ("Benign", "DoS")[i % 2], 6, *[float(i % 2)] * len(CLEAN_FEATURES)) for i in range(10)]
+    score_later_days(spark.createDataFrame(rows, schema), trees=2)
+    assert limits == ["8000"]
+
+
 def test_unusual_flows(spark):
     rng = random.Random(5)
 
