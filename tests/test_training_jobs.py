@@ -8,7 +8,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from flowsift.operators import models
+from conftest import data_dir
+from flowsift.operators import models, sampling
 from flowsift.plans import preprocessing, training
 from flowsift.schema import CLEAN_FEATURES, FEATURES
 from flowsift.session import work_dir
@@ -68,3 +69,10 @@ def test_features_without_values_keep_their_row(spark, tmp_path):
     spark.createDataFrame([row], schema).write.parquet(str(tmp_path / "flow_records.parquet"))
     found = {r.feature: (r.median, r.scale) for r in preprocessing.approx_robust_scale(spark, str(tmp_path)).collect()}
     assert found == {f: (None, None) if f == "std" else (1.0, 1.0) for f in CLEAN_FEATURES}
+
+
+def test_ablation_draws_its_rows_once(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(sampling, "stratified_holdout", lambda df, *a, split=sampling.stratified_holdout: read.extend(df.inputFiles()) or split(df, *a))
+    rows, folder = training.ablation_rows(spark, data_dir("sf0.001"))
+    assert rows.count() and read and all(folder in path for path in read)
